@@ -1,0 +1,40 @@
+"""DuckDB statements that state what some table builds return.
+
+They are an independent second statement of the rules, used to check the Spark
+jobs: each ``<name>.sql`` file beside this module reads the input tables as
+views of the same names. Statements over the silver tables get the silver
+header and line statements prepended as common table expressions.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+BASE_VIEWS = ("silver_documents", "silver_document_lines")
+
+
+def statement(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
+def composed(name: str) -> str:
+    """The statement with the silver views it needs defined in a WITH clause."""
+    body = _strip_comments(statement(name))
+    needed = [v for v in BASE_VIEWS if v != name and (v in body or (
+        v == "silver_documents" and "silver_document_lines" in body))]
+    if name == "silver_document_lines":
+        needed = ["silver_documents"]
+    if not needed:
+        return body
+    ctes = ",\n".join(f"{v} AS (\n{_strip_comments(statement(v))}\n)" for v in BASE_VIEWS if v in needed)
+    return f"WITH {ctes}\n{body}" if not body.lstrip().upper().startswith("WITH") else \
+        f"WITH {ctes},\n{body.lstrip()[4:].lstrip()}"
