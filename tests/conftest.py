@@ -78,6 +78,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return ("bin", bytes(v))
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
