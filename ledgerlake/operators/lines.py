@@ -30,16 +30,37 @@ def explode_lines(documents: DataFrame, keep: tuple[str, ...] = PARENT_COLUMNS)
     return documents.select(*keep, F.posexplode("line_items").alias("item_position", "item"))
 
 
-def flatten_line_fields(lines: DataFrame) -> DataFrame:
-    """Lift the five item fields and type them."""
-    item = F.col("item")
-    return lines.withColumns({
+def item_values(item: Column) -> dict[str, Column]:
+    """The five typed item fields of one array element.
+
+    Works on a column or on the element variable of a higher-order function,
+    so per-document line aggregates can run over the array without exploding.
+    """
+    return {
         "printed_line_number": read_integer(item, item_path("line_number")),
         "description": F.trim(read_text(item, item_path("description"))),
         "quantity": quantity4(read_number(item, item_path("quantity"))),
         "unit_price": quantity4(read_number(item, item_path("unit_price"))),
         "line_amount": money(read_number(item, item_path("amount"))),
-    })
+    }
+
+
+def item_status(item: Column, tolerance: float = DEFAULT_TOLERANCE) -> Column:
+    """``line_validation_status`` of one array element."""
+    v = item_values(item)
+    calc = money(v["quantity"] * v["unit_price"])
+    variance = money(F.abs(v["line_amount"] - calc))
+    tol = F.lit(tolerance).cast("decimal(18,6)")
+    return first_match([
+        (v["description"].isNull(), "MISSING_DESCRIPTION"),
+        (v["line_amount"].isNull(), "MISSING_LINE_AMOUNT"),
+        (variance > tol, "LINE_AMOUNT_MISMATCH"),
+    ], "VALID")
+
+
+def flatten_line_fields(lines: DataFrame) -> DataFrame:
+    """Lift the five item fields and type them."""
+    return lines.withColumns(item_values(F.col("item")))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -162,3 +162,29 @@ def duplicate_invoice_candidates(invoices: DataFrame) -> DataFrame:
     return groups.join(totals, ["vendor_key", "number_key"], "inner").select(
         "vendor_key", "number_key", "documents", F.col("invoice_rows").cast("bigint"),
         "document_ids", "distinct_totals", "first_invoice_date")
+
+
+def line_level_po_match(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoiced against ordered quantity per item for every invoice-PO pair.
+
+    Lines are first summed per (document, item key), so each side of the pair
+    joins one row per item; the two sides then meet in a full outer join on
+    (pair, item key).
+    """
+    pairs = (reconciliation.where(F.col("purchase_order_document_id").isNotNull())
+             .select("invoice_document_id", "purchase_order_document_id").distinct())
+    per_item = (lines.withColumn("item_key", F.lower(F.trim(F.col("description"))))
+                .where(F.col("item_key").isNotNull())
+                .groupBy("document_id", "item_key").agg(F.sum("quantity").alias("q")))
+    inv = pairs.join(per_item.withColumnRenamed("document_id", "invoice_document_id"),
+                     "invoice_document_id").withColumnRenamed("q", "invoiced_quantity")
+    po = pairs.join(per_item.withColumnRenamed("document_id", "purchase_order_document_id"),
+                    "purchase_order_document_id").withColumnRenamed("q", "ordered_quantity")
+    keys = ["invoice_document_id", "purchase_order_document_id", "item_key"]
+    both = inv.join(po, keys, "full_outer")
+    inv_q, ord_q = F.col("invoiced_quantity"), F.col("ordered_quantity")
+    over = F.coalesce((inv_q.isNotNull() & ord_q.isNotNull() & (inv_q > ord_q))
+                      | (ord_q.isNull() & inv_q.isNotNull()), F.lit(False))
+    return both.select(*keys, inv_q.cast("decimal(28,4)").alias("invoiced_quantity"),
+                       ord_q.cast("decimal(28,4)").alias("ordered_quantity"),
+                       over.alias("over_quantity"))

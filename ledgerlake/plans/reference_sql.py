@@ -1,9 +1,10 @@
 """DuckDB statements that state what some table builds return.
 
 They are an independent second statement of the rules, used to check the Spark
-jobs: each ``<name>.sql`` file beside this module reads the input tables as
-views of the same names. Statements over the silver tables get the silver
-header and line statements prepended as common table expressions.
+jobs. Each ``sql/<name>.sql`` file reads the input tables as views of the same
+names. A statement may build on other statements: a leading
+``-- uses: a, b`` line names them, and :func:`composed` defines each one as a
+common table expression ahead of the statement.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-BASE_VIEWS = ("silver_documents", "silver_document_lines")
 
 
 def statement(name: str) -> str:
@@ -22,19 +22,35 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def _strip_comments(sql: str) -> str:
-    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+def uses(name: str) -> list[str]:
+    deps: list[str] = []
+    for line in statement(name).splitlines():
+        line = line.strip()
+        if line.startswith("-- uses:"):
+            deps += [d.strip() for d in line[len("-- uses:"):].split(",") if d.strip()]
+    return deps
+
+
+def _body(name: str) -> str:
+    return "\n".join(line for line in statement(name).splitlines()
+                     if not line.lstrip().startswith("--")).strip()
+
+
+def _order(name: str, seen: list[str]) -> None:
+    for dep in uses(name):
+        if dep not in seen:
+            _order(dep, seen)
+            seen.append(dep)
 
 
 def composed(name: str) -> str:
-    """The statement with the silver views it needs defined in a WITH clause."""
-    body = _strip_comments(statement(name))
-    needed = [v for v in BASE_VIEWS if v != name and (v in body or (
-        v == "silver_documents" and "silver_document_lines" in body))]
-    if name == "silver_document_lines":
-        needed = ["silver_documents"]
-    if not needed:
+    """The statement with every statement it uses defined in a WITH clause."""
+    deps: list[str] = []
+    _order(name, deps)
+    body = _body(name)
+    if not deps:
         return body
-    ctes = ",\n".join(f"{v} AS (\n{_strip_comments(statement(v))}\n)" for v in BASE_VIEWS if v in needed)
-    return f"WITH {ctes}\n{body}" if not body.lstrip().upper().startswith("WITH") else \
-        f"WITH {ctes},\n{body.lstrip()[4:].lstrip()}"
+    ctes = ",\n".join(f"{d} AS MATERIALIZED (\n{_body(d)}\n)" for d in deps)
+    if body[:4].upper() == "WITH" and body[4:5].isspace():
+        return f"WITH {ctes},\n{body[5:].lstrip()}"
+    return f"WITH {ctes}\n{body}"

@@ -1,3 +1,4 @@
+-- uses: silver_documents
 -- Invoices left-joined to valid POs on the trimmed, upper-cased PO number.
 WITH inv AS (
     SELECT * FROM silver_documents WHERE validation_status = 'VALID' AND document_type = 'invoice'

@@ -1,3 +1,4 @@
+-- uses: silver_documents
 -- Monthly spend per vendor, currency and type over valid invoices and receipts.
 SELECT date_trunc('month', document_date) AS spend_month, seller_name AS vendor_name, currency,
        document_type, count(DISTINCT document_id) AS document_count,

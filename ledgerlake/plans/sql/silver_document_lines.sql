@@ -1,6 +1,7 @@
+-- uses: silver_documents
 -- Silver lines: one row per element of each silver header's line_items array.
 WITH elems AS (
-    SELECT document_id, document_type, business_document_number, currency,
+    SELECT document_id, document_type, business_document_number, currency, header_row,
            pos, json_extract(line_items_json, '$[' || pos || ']') AS e
     FROM (SELECT *, unnest(range(CAST(json_array_length(line_items_json) AS BIGINT))) AS pos
           FROM silver_documents WHERE line_items_json IS NOT NULL)
@@ -44,5 +45,5 @@ SELECT document_id, document_type, business_document_number, line_number, descri
             WHEN line_amount IS NULL THEN 'MISSING_LINE_AMOUNT'
             WHEN line_amount_variance > 0.02 THEN 'LINE_AMOUNT_MISMATCH'
             ELSE 'VALID' END AS line_validation_status,
-       currency
+       currency, header_row
 FROM var

@@ -1,7 +1,8 @@
 -- Silver headers from doc_extractions: every scalar column of silver_documents
 -- except processed_at (run time), plus the raw line_items array as JSON.
 WITH src AS (
-    SELECT *, TRY_CAST(extracted_document AS JSON) AS j FROM doc_extractions
+    SELECT *, TRY_CAST(extracted_document AS JSON) AS j, row_number() OVER () AS header_row
+    FROM doc_extractions
 ), raw AS (
     SELECT *,
         json_extract_string(j, '$.response.document_type.value') AS r_document_type,
@@ -97,5 +98,5 @@ SELECT document_id, source_file_path, source_file_name, file_extension, file_siz
             WHEN total_amount < 0 THEN 'INVALID_TOTAL_AMOUNT'
             WHEN total_variance > 0.02 THEN 'TOTAL_MISMATCH'
             ELSE 'VALID' END AS validation_status,
-       line_items_json
+       line_items_json, header_row
 FROM checked
