@@ -168,3 +168,24 @@ def build_documents(extracted: DataFrame, schema: ExtractionSchema | None = None
 def validation_view(extracted: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Only the validation columns of the header build, one row per input row."""
     return normalized_headers(extracted, tolerance=tolerance).select(*VALIDATION_COLUMNS)
+
+
+CURRENT_COLUMNS = (*VALIDATION_COLUMNS, "extraction_count")
+
+
+def latest_per_path(validated: DataFrame, text_col: str = "payload_text") -> DataFrame:
+    """Current state per source path: the latest extraction (ties: greatest
+    payload text, NULL lowest) and how many extraction rows the path has."""
+    latest = F.max(F.struct(F.col("extracted_at"), F.col(text_col),
+                            *[F.col(c) for c in VALIDATION_COLUMNS if c not in
+                              ("source_file_path", "extracted_at")]))
+    agg = validated.groupBy("source_file_path").agg(
+        latest.alias("v"), F.count(F.lit(1)).alias("extraction_count"))
+    return agg.select(*[F.col(f"v.{c}").alias(c) if c != "source_file_path" else F.col(c)
+                        for c in VALIDATION_COLUMNS], "extraction_count")
+
+
+def validation_with_text(extracted: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Validation columns plus the payload's original text (for tie-breaks)."""
+    df = extracted.withColumn("payload_text", F.col(PAYLOAD).cast("string"))
+    return normalized_headers(df, tolerance=tolerance).select(*VALIDATION_COLUMNS, "payload_text")

@@ -98,5 +98,5 @@ SELECT document_id, source_file_path, source_file_name, file_extension, file_siz
             WHEN total_amount < 0 THEN 'INVALID_TOTAL_AMOUNT'
             WHEN total_variance > 0.02 THEN 'TOTAL_MISMATCH'
             ELSE 'VALID' END AS validation_status,
-       line_items_json, header_row
+       line_items_json, header_row, extracted_document AS payload_text
 FROM checked
