@@ -158,3 +158,25 @@ def spend_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         *SPEND_KEYS, "count_before", F.col("document_count").alias("count_after"),
         "spend_before", F.col("total_spend").alias("spend_after"),
         delta.cast("decimal(28,2)").alias("delta"))
+
+
+def spend_parts(valid: DataFrame) -> DataFrame:
+    """Spend pre-aggregated per (group, document): the exact-distinct state.
+
+    Parts of any number of batches recombine into spend with
+    :func:`spend_from_parts`; that is what lets a stream keep exact distinct
+    document counts while late documents keep arriving.
+    """
+    return spend_headers(valid).groupBy(*SPEND_KEYS, "document_id").agg(
+        F.sum("subtotal").alias("subtotal_amount"), F.sum("tax_amount").alias("tax_amount"),
+        F.sum("shipping_amount").alias("shipping_amount"),
+        F.sum("total_amount").alias("total_spend"))
+
+
+def spend_from_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SPEND_KEYS).agg(
+        F.count_distinct("document_id").alias("document_count"),
+        F.sum("subtotal_amount").cast("decimal(28,2)").alias("subtotal_amount"),
+        F.sum("tax_amount").cast("decimal(28,2)").alias("tax_amount"),
+        F.sum("shipping_amount").cast("decimal(28,2)").alias("shipping_amount"),
+        F.sum("total_spend").cast("decimal(28,2)").alias("total_spend")).select(*SPEND_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,12 +25,28 @@ def read_increment(spark: SparkSession, path: str, schema=None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows added to a Parquet table since the stream's checkpoint last saw it.
 
-    ``path`` is the table folder; each micro-batch takes files not seen
-    before. The schema is taken from the current contents when not given.
+    ``path`` is a table folder, or a single Parquet file: a file is streamed
+    through its folder with a glob filter on its name (a stream source must be
+    a folder). Each micro-batch takes only files not seen before.
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.rstrip("/").endswith(".parquet") and _is_file(spark, path):
+        folder, name = posixpath.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def read_table_increment(spark: SparkSession, folder: str, name: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_increment(spark, table_path(folder, name),
+                          max_files_per_trigger=max_files_per_trigger)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
