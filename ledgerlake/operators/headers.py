@@ -41,9 +41,18 @@ VALIDATION_COLUMNS = ("document_id", "source_file_path", "extracted_at", "docume
 
 
 def as_payload(df: DataFrame, column: str = PAYLOAD) -> DataFrame:
-    """Make sure the payload column is a VARIANT, parsing JSON text if needed."""
+    """Make sure the payload column is a VARIANT, parsing JSON text if needed.
+
+    The text is parsed inside a one-element generator. Filters on derived
+    columns (such as ``validation_status == 'VALID'``) are pushed below plain
+    projections with every alias inlined, which would parse the JSON again
+    for each field the predicate reads; a filter cannot be pushed below the
+    generator's output, so each payload is parsed exactly once.
+    """
     if isinstance(df.schema[column].dataType, StringType):
-        return df.withColumn(column, parse_payload(F.col(column)))
+        others = [c for c in df.columns if c != column]
+        parsed = F.explode(F.array(parse_payload(F.col(column)))).alias(column)
+        return df.select(*others, parsed)
     return df
 
 
