@@ -41,3 +41,9 @@ def dedupe_documents_by_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_documents_by_path(spark: SparkSession, folder: str) -> DataFrame:
     return intake.latest_version_per_path(intake.bronze_metadata(files(spark, folder)))
+
+
+def parse_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every supported file row registered and decoded to ordered elements."""
+    from ledgerlake.operators.parse import parse_documents as parse
+    return parse(intake.register_documents(files(spark, folder)))
