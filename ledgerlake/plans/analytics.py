@@ -119,3 +119,11 @@ def document_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_status_summary(D.silver_documents(spark, folder))
+
+
+def document_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected families of extraction paths (shared content or business identity)."""
+    from ledgerlake.operators.families import document_families as families
+    from ledgerlake.session import checkpoint_root
+    checkpoint_root(spark)
+    return families(D.silver_documents(spark, folder))
