@@ -112,7 +112,10 @@ class TableStore:
         version = version if version is not None else self.current_version(name)
         if version is None:
             raise KeyError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, version))
+        df = self.spark.read.parquet(self.version_path(name, version))
+        # Tables appended batch by batch keep one folder per micro-batch
+        # (``epoch=N``); that layout column is not part of the table.
+        return df.drop("epoch") if "epoch" in df.columns else df
 
     def replace(self, df: DataFrame, name: str, comment: str = "", quality: str = "",
                 version: int | None = None) -> int:
