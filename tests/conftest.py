@@ -7,22 +7,18 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 import tempfile
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-os.environ["TZ"] = "UTC"
-if hasattr(__import__("time"), "tzset"):
-    __import__("time").tzset()
-
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
+from ledgerlake.session import build_session
 
-from ledgerlake.session import build_session  # noqa: E402
+os.environ["TZ"] = "UTC"
+if hasattr(time, "tzset"):
+    time.tzset()
 
 
 def data_root() -> str:
