@@ -101,3 +101,113 @@ def predict_document_types(model: TypeModel, parsed: DataFrame) -> DataFrame:
     empty = texts.where(~F.col("has_elements")).select(
         "document_id", F.lit(None).cast("string").alias("predicted_type"))
     return scored.select("document_id", "predicted_type").unionByName(empty)
+
+
+# -- learned field labels -------------------------------------------------------
+
+LEARNED_FIELDS = ("document_number", "document_date", "total_amount")
+
+
+@dataclass
+class LabelModel:
+    labels: dict[str, tuple[str, ...]]
+    held_out_accuracy: dict[str, float | None]
+
+
+def candidate_labels(parsed: DataFrame) -> DataFrame:
+    """Every text element split into a printed label and the value after it.
+
+    ``Label: value`` splits at the colon; otherwise the label is the text
+    before the first token that holds a digit (``TOTAL DUE 13.038,39``).
+    """
+    from ledgerlake.operators.extract import _elements
+    els = parsed.select("document_id", F.explode(_elements(F.col("parsed_document"))).alias("e")).where(
+        F.col("e.kind") == "text")
+    text = F.col("e.text")
+    colon = r"^\s*([^:]{1,40}?)\s*:\s*(.+)$"
+    digit = r"^\s*([^0-9]{1,40}?)\s+(\S*[0-9].*)$"
+    label = F.when(text.rlike(colon), F.regexp_extract(text, colon, 1)).otherwise(
+        F.regexp_extract(text, digit, 1))
+    value = F.when(text.rlike(colon), F.regexp_extract(text, colon, 2)).otherwise(
+        F.regexp_extract(text, digit, 2))
+    return els.select("document_id", F.col("e.position").alias("position"),
+                      F.lower(F.trim(label)).alias("label"), F.trim(value).alias("value")).where(
+        F.col("label") != "")
+
+
+def _value_matches(field: str, value: Column, reviewed: Column) -> Column:
+    from ledgerlake.functions.canonical import canonical_date
+    from ledgerlake.functions.printed import fix_scan_date, fix_scan_identifier, printed_amount
+    if field == "document_number":
+        return F.upper(fix_scan_identifier(value)) == F.upper(F.trim(reviewed))
+    if field == "document_date":
+        return canonical_date(fix_scan_date(value)) == reviewed.try_cast("date")
+    return printed_amount(value).try_cast("decimal(18,2)") == reviewed.try_cast("decimal(18,2)")
+
+
+def train_field_labels(parsed: DataFrame, reviews: DataFrame, min_support: int = 2,
+                       min_precision: float = 0.6) -> dict[str, tuple[str, ...]]:
+    """Printed labels that introduce each reviewed field, learned from training documents.
+
+    A label is kept for a field when, on documents reviewed for that field, the
+    value after it equals the reviewed value at least ``min_support`` times and
+    in at least ``min_precision`` of its appearances. The result is a small
+    dictionary (distinct labels), brought to the driver as model parameters.
+    """
+    from ledgerlake.operators.reviews import latest_field_values
+    train_ids = parsed.select("document_id").distinct().where(~is_held_out(F.col("document_id")))
+    cands = candidate_labels(parsed.join(train_ids, "document_id", "left_semi"))
+    truth = latest_field_values(reviews).where(F.col("field_name").isin(*LEARNED_FIELDS)
+                                               & F.col("latest_value").isNotNull())
+    joined = cands.join(truth, "document_id")
+    hit = None
+    for field in LEARNED_FIELDS:
+        cond = (F.col("field_name") == field) & _value_matches(field, F.col("value"), F.col("latest_value"))
+        hit = cond if hit is None else hit | cond
+    stats = joined.withColumn("hit", F.coalesce(hit, F.lit(False))).groupBy("field_name", "label").agg(
+        F.count(F.lit(1)).alias("seen"), F.count(F.when(F.col("hit"), 1)).alias("hits"))
+    kept = stats.where((F.col("hits") >= min_support)
+                       & (F.col("hits") >= F.lit(min_precision) * F.col("seen")))
+    learned: dict[str, list[str]] = {f: [] for f in LEARNED_FIELDS}
+    for r in kept.select("field_name", "label").collect():
+        learned[r.field_name].append(r.label)
+    return {f: tuple(sorted(v)) for f, v in learned.items()}
+
+
+def learned_label_set(learned: dict[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    """The default label set with the learned labels in place for learned fields."""
+    from ledgerlake.operators.extract import FIELD_LABELS
+    labels = {f: labs for f, labs in FIELD_LABELS.items() if f not in ("document_date", "total_amount")}
+    labels["document_date"] = learned.get("document_date") or FIELD_LABELS["document_date"]
+    labels["total_amount"] = learned.get("total_amount") or FIELD_LABELS["total_amount"]
+    number_labels = tuple(lab for lab in learned.get("document_number", ())
+                          if not any(lab in v for v in labels.values()))
+    if number_labels:
+        labels["document_number"] = number_labels
+    return labels
+
+
+def extract_with_learned_labels(parsed: DataFrame, learned: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Extraction payloads using the learned labels; a learned document-number
+    label fills ``document_number`` directly, the type-specific number otherwise."""
+    from ledgerlake.operators import extract
+    return extract.extract_fields(parsed, learned_label_set(learned))
+
+
+def field_accuracy(extracted: DataFrame, reviews: DataFrame) -> dict[str, float | None]:
+    """Share of held-out reviewed documents whose built header field equals the review."""
+    from ledgerlake.operators.headers import build_documents
+    from ledgerlake.operators.reviews import latest_field_values
+    docs = build_documents(extracted).where(is_held_out(F.col("document_id"))).dropDuplicates(["document_id"])
+    truth = latest_field_values(reviews).where(F.col("latest_value").isNotNull())
+    cols = {"document_type": F.col("document_type"), "document_number": F.col("business_document_number"),
+            "document_date": F.col("document_date").cast("string"), "currency": F.col("currency"),
+            "seller_name": F.col("seller_name"), "total_amount": F.col("total_amount").cast("string")}
+    joined = truth.join(docs, "document_id")
+    result = {}
+    for field, col in cols.items():
+        sub = joined.where(F.col("field_name") == field)
+        agg = sub.agg(F.count(F.lit(1)).alias("n"), F.count(
+            F.when(F.upper(F.col("latest_value")) == F.upper(col), 1)).alias("ok")).first()
+        result[field] = (agg.ok / agg.n) if agg.n else None
+    return result

@@ -25,3 +25,20 @@ def train_document_type_classifier(spark: SparkSession, folder: str) -> DataFram
     predictions = learn.predict_document_types(model, parsed)
     predictions.held_out_accuracy = model.held_out_accuracy
     return predictions
+
+
+def train_field_extractor(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn printed labels from reviewed values, then extract every parsed document.
+
+    Returns extraction payloads shaped like the extraction stage; the held-out
+    accuracy per reviewed field is logged and kept on ``held_out_accuracy``.
+    """
+    parsed = read_table(spark, folder, "parsed_docs")
+    reviews = read_table(spark, folder, "doc_reviews")
+    learned = learn.train_field_labels(parsed, reviews)
+    extracted = learn.extract_with_learned_labels(parsed, learned)
+    accuracy = learn.field_accuracy(extracted, reviews)
+    log.warning("field extractor: learned labels %s; held-out accuracy %s", learned, accuracy)
+    extracted.held_out_accuracy = accuracy
+    extracted.learned_labels = learned
+    return extracted

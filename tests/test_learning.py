@@ -31,3 +31,16 @@ def test_type_model_meets_held_out_bar(spark, sf01):
     again = learn.predict_document_types(model, shouted).withColumnRenamed("predicted_type", "p2")
     diff = predictions.join(again, "document_id").where(~F.col("predicted_type").eqNullSafe(F.col("p2")))
     assert diff.count() == 0
+
+
+def test_field_extractor_learns_labels_and_meets_bar(spark, sf01):
+    parsed = spark.read.parquet(f"{sf01}/parsed_docs.parquet")
+    reviews = spark.read.parquet(f"{sf01}/doc_reviews.parquet")
+    learned = learn.train_field_labels(parsed, reviews)
+    assert "date" in learned["document_date"] and "total" in learned["total_amount"]
+    assert "subtotal" not in learned["total_amount"]
+    extracted = learn.extract_with_learned_labels(parsed, learned)
+    assert extracted.count() == parsed.count()
+    accuracy = learn.field_accuracy(extracted, reviews)
+    for field in ("document_type", "document_number", "document_date", "total_amount"):
+        assert accuracy[field] is not None and accuracy[field] >= 0.9, field
