@@ -34,21 +34,26 @@ def _stage_root(store: TableStore, name: str) -> str:
 
 def process_documents(spark: SparkSession, files: DataFrame, store: TableStore,
                       decoders: dict | None = None, dedupe: bool = False,
-                      tolerance: float = headers.DEFAULT_TOLERANCE) -> DataFrame:
+                      tolerance: float = headers.DEFAULT_TOLERANCE,
+                      paths_unique_per_batch: bool = False) -> DataFrame:
     """Run new files end to end; returns (table_name, row_count) of all twelve tables.
 
     ``files`` is a stream of (path, modificationTime, length, content) rows.
     Files are tracked by path: a re-upload under a known path is ignored.
     With ``dedupe`` a content already ingested under another path is skipped
-    too. A run that finds no new files leaves every table as it was.
+    too. A run that finds no new files leaves every table as it was. For a
+    folder stream (one row per path per batch) pass
+    ``paths_unique_per_batch=True`` to skip the within-batch step that
+    shuffles file bytes.
     """
     roots = {name: _stage_root(store, name) for name in STAGES}
     appended = {"rows": 0}
 
     def step(batch: DataFrame, epoch: int) -> None:
-        bronze = intake.register_documents(batch)
-        w = Window.partitionBy("source_file_path").orderBy("source_modified_at", "document_id")
-        first = bronze.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
+        first = intake.register_documents(batch)
+        if not paths_unique_per_batch:
+            w = Window.partitionBy("source_file_path").orderBy("source_modified_at", "document_id")
+            first = first.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
         if store.has("bronze_documents"):
             seen = read_epochs(spark, roots["bronze_documents"], epoch - 1)
             first = first.join(seen.select("source_file_path"), "source_file_path", "left_anti")

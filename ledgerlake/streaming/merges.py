@@ -164,21 +164,25 @@ BRONZE_COMMENT = "Supported files as they arrived, one row per path, with their
 
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, store: TableStore,
-                     name: str = BRONZE) -> DataFrame:
+                     name: str = BRONZE, paths_unique_per_batch: bool = False) -> DataFrame:
     """Append newly arrived supported files to ``bronze_documents``, once per path.
 
     ``files`` is a stream of (path, modificationTime, length, content) rows,
     from :func:`ledgerlake.sources.files.file_stream` or a stored listing.
     A path already ingested is ignored, so a re-upload under an old name
-    adds nothing; within a batch the earliest row of a path wins.
+    adds nothing; within a batch the earliest row of a path wins. That
+    within-batch step shuffles the rows with their bytes; a folder stream
+    already delivers each path once, so pass ``paths_unique_per_batch=True``
+    for it and the bytes never leave their scan task until the write.
     """
     version = store.current_version(name) or store.next_version(name)
     root = store.version_path(name, version)
 
     def step(batch: DataFrame, epoch: int) -> None:
-        bronze = intake.register_documents(batch)
-        w = Window.partitionBy("source_file_path").orderBy("source_modified_at", "document_id")
-        first = bronze.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
+        first = intake.register_documents(batch)
+        if not paths_unique_per_batch:
+            w = Window.partitionBy("source_file_path").orderBy("source_modified_at", "document_id")
+            first = first.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
         if store.exists(f"{root}/_COMMITTED"):
             seen = read_epochs(spark, root, epoch - 1).select("source_file_path")
             first = first.join(seen, "source_file_path", "left_anti")

@@ -132,16 +132,19 @@ def test_ingest_from_folder_tracks_paths(spark, scratch):
     write("a.pdf", b"%PDF-1.4 first")
     write("sub/b.PDF", b"%PDF-1.4 second", age_days=400)
     write("notes.txt", b"not a document")
-    first = merges.ingest_new_files(spark, file_stream(spark, inbox), store)
+    first = merges.ingest_new_files(spark, file_stream(spark, inbox), store,
+                                   paths_unique_per_batch=True)
     assert sorted(r.source_file_name for r in first.collect()) == ["a.pdf", "b.PDF"]
     write("a.pdf", b"%PDF-1.4 re-upload with new bytes")
     write("c.docx", b"PK new file")
-    second = merges.ingest_new_files(spark, file_stream(spark, inbox), store)
+    second = merges.ingest_new_files(spark, file_stream(spark, inbox), store,
+                                   paths_unique_per_batch=True)
     names = sorted(r.source_file_name for r in second.collect())
     assert names == ["a.pdf", "b.PDF", "c.docx"]
     kept = second.where("source_file_name = 'a.pdf'").first()
     assert bytes(kept.document_content) == b"%PDF-1.4 first"
-    third = merges.ingest_new_files(spark, file_stream(spark, inbox), store)
+    third = merges.ingest_new_files(spark, file_stream(spark, inbox), store,
+                                   paths_unique_per_batch=True)
     assert third.count() == 3
 
 
