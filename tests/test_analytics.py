@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import documents as D
-from ledgerlake.plans.reference_sql import composed
+from ledgerlake.plans.sql_statements import composed
 from tests.conftest import assert_same_rows
 
 EXACT = [
@@ -24,7 +24,7 @@ EXACT = [
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_report_matches_reference(spark, name, folder_name, request):
+def test_report_matches_sql(spark, name, folder_name, request):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(getattr(A, name)(spark, folder), folder, composed(name))
 

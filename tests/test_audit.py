@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.masking import mask_card_numbers
 from ledgerlake.operators import audit
 from ledgerlake.plans import audit as A
-from ledgerlake.plans.reference_sql import composed
+from ledgerlake.plans.sql_statements import composed
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -28,7 +28,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_audit_matches_reference(spark, name, folder_name, request):
+def test_audit_matches_sql(spark, name, folder_name, request):
     folder = request.getfixturevalue(folder_name)
     df = CASES[name](spark, folder)
     if name == "canonicalize_values":

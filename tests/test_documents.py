@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.plans import documents as D
-from ledgerlake.plans.reference_sql import composed
+from ledgerlake.plans.sql_statements import composed
 from tests.conftest import assert_same_rows
 
 SCALAR_SILVER = [
@@ -39,7 +39,7 @@ def test_silver_documents_match_reference(spark, folder_name, request):
 
 @pytest.mark.parametrize("name", BUILDS)
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_build_matches_reference(spark, name, folder_name, request):
+def test_build_matches_sql(spark, name, folder_name, request):
     folder = request.getfixturevalue(folder_name)
     df = SPARK_BUILD[name](spark, folder)
     assert_same_rows(df, folder, composed(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.plans import intake as I
-from ledgerlake.plans.reference_sql import composed
+from ledgerlake.plans.sql_statements import composed
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -21,7 +21,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_intake_matches_reference(spark, name, folder_name, request):
+def test_intake_matches_sql(spark, name, folder_name, request):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(CASES[name](spark, folder), folder, composed(name))
 

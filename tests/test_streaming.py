@@ -148,8 +148,8 @@ def test_ingest_from_folder_tracks_paths(spark, scratch):
     assert third.count() == 3
 
 
-def test_ingest_table_stream_equals_reference(spark, odd, scratch, deliver):
-    from ledgerlake.plans.reference_sql import composed
+def test_ingest_table_stream_equals_sql(spark, odd, scratch, deliver):
+    from ledgerlake.plans.sql_statements import composed
     from tests.conftest import assert_same_rows
     source, send, n = deliver(odd, "doc_files", "modificationTime")
     store = TableStore(spark, f"{scratch}/store")
