@@ -30,7 +30,7 @@ SPARK_BUILD = {"validate_documents": D.document_validation,
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_silver_documents_match_reference(spark, folder_name, request):
+def test_silver_documents_match_sql(spark, folder_name, request):
     folder = request.getfixturevalue(folder_name)
     df = D.silver_documents(spark, folder)
     n = assert_same_rows(df, folder, composed("silver_documents"), SCALAR_SILVER)
