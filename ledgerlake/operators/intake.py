@@ -144,3 +144,17 @@ def first_version_per_path(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("source_file_path").agg(first.alias("v")).select(
         "v.document_id", "source_file_path", "v.source_file_name", "v.file_extension",
         "v.file_size_bytes", "v.source_modified_at", "v.ingested_at")
+
+
+STAGE_COLUMNS = ("ingested_at", "parsed_at", "extracted_at", "processed_at")
+
+
+def stamp_stage(df: DataFrame, column: str, clock: Column | None = None) -> DataFrame:
+    """Add a stage time (``ingested_at``, ``parsed_at``, ``extracted_at`` or
+    ``processed_at``); earlier stamps already on the rows are carried along.
+
+    ``clock`` replaces the run time, e.g. a literal timestamp in tests.
+    """
+    if column not in STAGE_COLUMNS:
+        raise ValueError(f"unknown stage column {column!r}; expected one of {STAGE_COLUMNS}")
+    return df.withColumn(column, clock if clock is not None else F.current_timestamp())

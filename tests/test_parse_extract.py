@@ -160,3 +160,35 @@ def test_extraction_agrees_with_reviews(spark, sf01):
         sub = joined.where(F.col("field_name") == field)
         ok = sub.where(F.upper(F.col("latest_value")) == F.upper(F.col(col).cast("string"))).count()
         assert ok >= 0.95 * sub.count(), field
+
+
+def test_custom_extraction_backend(spark):
+    def backend(doc):
+        title = doc["elements"][0]["text"]
+        if title == "boom":
+            raise RuntimeError("model failure")
+        return {"document_type": {"value": "receipt"}, "receipt_number": {"value": title},
+                "total_amount": {"value": 0}}
+
+    def parsed_row(texts):
+        return {"page_count": 1, "error": None,
+                "elements": [{"page": 1, "position": i, "kind": "text", "text": t} for i, t in enumerate(texts)]}
+    ts = dt.datetime(2024, 1, 1)
+    rows = [(f"id{i}", f"/p{i}.pdf", f"p{i}.pdf", "pdf", 10, ts, ts, parsed_row([t]), ts)
+            for i, t in enumerate(["R-1", "boom"])]
+    df = spark.createDataFrame(rows, "document_id string, source_file_path string, source_file_name string, "
+                                     "file_extension string, file_size_bytes long, source_modified_at timestamp, "
+                                     f"ingested_at timestamp, parsed_document {parse.PARSED_DOCUMENT.simpleString()}, "
+                                     "parsed_at timestamp")
+    out = headers.build_documents(extract.extract_fields(df, backend=backend)).orderBy("document_id").collect()
+    assert out[0].validation_status == "VALID" and out[0].business_document_number == "R-1"
+    assert out[1].validation_status == "MISSING_DOCUMENT_TYPE"
+
+
+def test_stamp_stage_uses_given_clock(spark):
+    from ledgerlake.operators.intake import stamp_stage
+    df = spark.createDataFrame([(1,)], "x int")
+    clock = F.lit("2024-05-01 00:00:00").cast("timestamp")
+    assert stamp_stage(df, "parsed_at", clock).first().parsed_at == dt.datetime(2024, 5, 1)
+    with pytest.raises(ValueError):
+        stamp_stage(df, "loaded_at")
