@@ -21,8 +21,8 @@ from ledgerlake.streaming import merges, silver
 SKIP = ("processed_at", "ingested_at", "line_items", "extracted_document", "document_content")
 
 
-def same_rows(a, b):
-    cols = [c for c in a.columns if c in b.columns and c not in SKIP]
+def same_rows(a, b, skip=SKIP):
+    cols = [c for c in a.columns if c in b.columns and c not in skip]
     return (a.select(*cols).exceptAll(b.select(*cols)).count() == 0
             and b.select(*cols).exceptAll(a.select(*cols)).count() == 0)
 
@@ -157,3 +157,27 @@ def test_ingest_table_stream_equals_sql(spark, odd, scratch, deliver):
         send(i)
         result = merges.ingest_new_files(spark, read_increment(spark, source), store)
     assert_same_rows(result.drop("ingested_at"), odd, composed("ingest_new_files"))
+
+
+def test_process_documents_two_waves_equal_batch_and_idle_run_changes_nothing(
+        spark, sf001, scratch, deliver):
+    from ledgerlake.operators import extract, headers, intake, parse
+    from ledgerlake.plans.jobs import GOLD_TABLES
+    from ledgerlake.streaming.documents import STAGES, process_documents
+    source, send, n = deliver(sf001, "doc_files", "modificationTime")
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(n):
+        send(i)
+        counts = process_documents(spark, read_increment(spark, source), store)
+    files = spark.read.parquet(f"{sf001}/doc_files.parquet")
+    bronze = intake.first_version_per_path(intake.register_documents(files).drop("document_content")
+                                           .withColumn("ingested_at", F.current_timestamp()))
+    assert same_rows(store.read("bronze_documents").drop("document_content"), bronze)
+    batch_docs = headers.build_documents(extract.extract_fields(
+        parse.parse_documents(store.read("bronze_documents"))))
+    run_times = (*SKIP, "parsed_at", "extracted_at")
+    assert same_rows(store.read("silver_documents"), batch_docs, run_times)
+    versions = {t: store.current_version(t) for t in (*STAGES, *GOLD_TABLES)}
+    idle = process_documents(spark, read_increment(spark, source), store)
+    assert {t: store.current_version(t) for t in versions} == versions
+    assert sorted(map(tuple, idle.collect())) == sorted(map(tuple, counts.collect()))
