@@ -18,12 +18,22 @@ def train_document_type_classifier(spark: SparkSession, folder: str) -> DataFram
     The held-out accuracy is logged and kept on the returned DataFrame's
     ``held_out_accuracy`` attribute.
     """
+    from ledgerlake.session import new_work_dir
+    from ledgerlake.store import TableStore
     parsed = read_table(spark, folder, "parsed_docs")
     model = learn.train_document_type_model(parsed, read_table(spark, folder, "doc_reviews"))
     log.warning("document type model: held-out accuracy %s on %d documents",
                 model.held_out_accuracy, model.held_out_documents)
-    predictions = learn.predict_document_types(model, parsed)
+    store = TableStore(spark, new_work_dir(spark, "type-model"))
+    store.replace(learn.predict_document_types(model, parsed), "predicted_document_types",
+                  "Learned document type of every parsed document.", "silver")
+    metrics = spark.createDataFrame([(model.held_out_accuracy, model.held_out_documents)],
+                                    "held_out_accuracy double, held_out_documents bigint")
+    store.replace(metrics, "document_type_model_metrics",
+                  "Held-out accuracy of the learned document type model.", "silver")
+    predictions = store.read("predicted_document_types")
     predictions.held_out_accuracy = model.held_out_accuracy
+    predictions.metrics = store.read("document_type_model_metrics")
     return predictions
 
 

@@ -192,3 +192,43 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, store: TableStore,
 
     run_batches(files, store.checkpoint_path(name, version), step)
     return store.read(name).drop("epoch")
+
+
+DEDUPED = "bronze_documents_deduplicated"
+
+
+def dedupe_documents_by_content(spark: SparkSession, files: DataFrame, store: TableStore,
+                                name: str = DEDUPED) -> DataFrame:
+    """Ingest with de-duplication on content: one bronze row per distinct content.
+
+    The first file that carried a content is appended (with its bytes); a
+    content seen in any earlier batch is never admitted again, also after a
+    restart. ``copies`` counts every supported row with that content, so it
+    keeps growing as copies arrive; it is kept per batch (without bytes) and
+    summed when the table is read.
+    """
+    version = store.current_version(name) or store.next_version(name)
+    root = store.version_path(name, version)
+    counts_root = store.state_path(f"{name}/copies")
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        reg = intake.register_documents(batch)
+        first = F.min(F.struct("source_modified_at", "source_file_path"))
+        per_content = reg.groupBy("document_id").agg(first.alias("f"), F.count(F.lit(1)).alias("rows"))
+        write_epoch(per_content.select("document_id", "rows"), counts_root, epoch)
+        new = per_content.select("document_id", F.col("f.source_modified_at").alias("source_modified_at"),
+                                 F.col("f.source_file_path").alias("source_file_path"))
+        if store.exists(f"{root}/_COMMITTED"):
+            seen = read_epochs(spark, root, epoch - 1).select("document_id")
+            new = new.join(seen, "document_id", "left_anti")
+        kept = reg.join(new, ["document_id", "source_modified_at", "source_file_path"], "left_semi")
+        kept = kept.dropDuplicates(["document_id"])
+        write_epoch(kept.select(*intake.BRONZE_COLUMNS), root, epoch)
+        if not store.exists(f"{root}/_COMMITTED"):
+            store.commit(name, version, "One bronze row per distinct file content.", "bronze")
+
+    run_batches(files, store.checkpoint_path(name, version), step)
+    latest = store.read(name)
+    copies = spark.read.option("basePath", counts_root).parquet(counts_root).groupBy(
+        "document_id").agg(F.sum("rows").alias("copies"))
+    return latest.join(copies, "document_id").select(*intake.DEDUPED_COLUMNS, "copies")

@@ -181,3 +181,22 @@ def test_process_documents_two_waves_equal_batch_and_idle_run_changes_nothing(
     idle = process_documents(spark, read_increment(spark, source), store)
     assert {t: store.current_version(t) for t in versions} == versions
     assert sorted(map(tuple, idle.collect())) == sorted(map(tuple, counts.collect()))
+
+
+def test_dedupe_stream_equals_batch(spark, odd, scratch, deliver):
+    source, send, n = deliver(odd, "doc_files", "modificationTime")
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(n):
+        send(i)
+        result = merges.dedupe_documents_by_content(spark, read_increment(spark, source), store)
+    assert same_rows(result, I.dedupe_documents_by_content(spark, odd))
+    again = merges.dedupe_documents_by_content(spark, read_increment(spark, source), store)
+    assert same_rows(again, result)
+
+
+def test_published_tables_carry_quality(spark, sf001):
+    from ledgerlake.plans import published
+    df = published.gold_invoice_po_reconciliation(spark, sf001)
+    assert same_rows(df, D.gold_invoice_po_reconciliation(spark, sf001))
+    quarantined = published.quarantine_invalid_documents(spark, sf001)
+    assert quarantined.where("reason = 'VALID'").count() == 0
