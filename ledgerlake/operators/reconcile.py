@@ -188,3 +188,26 @@ def line_level_po_match(reconciliation: DataFrame, lines: DataFrame) -> DataFram
     return both.select(*keys, inv_q.cast("decimal(28,4)").alias("invoiced_quantity"),
                        ord_q.cast("decimal(28,4)").alias("ordered_quantity"),
                        over.alias("over_quantity"))
+
+
+def invoice_price_variance(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoiced against ordered unit price per item for every invoice-PO pair.
+
+    Prices are first reduced per (document, item key) to their highest
+    unit price, so each side of a pair joins one row per item; only items
+    priced on both sides are reported.
+    """
+    pairs = (reconciliation.where(F.col("purchase_order_document_id").isNotNull())
+             .select("invoice_document_id", "purchase_order_document_id").distinct())
+    per_item = (lines.withColumn("item_key", F.lower(F.trim(F.col("description"))))
+                .where(F.col("item_key").isNotNull() & F.col("unit_price").isNotNull())
+                .groupBy("document_id", "item_key").agg(F.max("unit_price").alias("price")))
+    inv = pairs.join(per_item.withColumnRenamed("document_id", "invoice_document_id"),
+                     "invoice_document_id").withColumnRenamed("price", "invoiced_unit_price")
+    po = per_item.withColumnRenamed("document_id", "purchase_order_document_id").withColumnRenamed(
+        "price", "ordered_unit_price")
+    both = inv.join(po, ["purchase_order_document_id", "item_key"])
+    change = (F.col("invoiced_unit_price") - F.col("ordered_unit_price")).cast("decimal(19,4)")
+    return both.select("invoice_document_id", "purchase_order_document_id", "item_key",
+                       "invoiced_unit_price", "ordered_unit_price", change.alias("price_change"),
+                       (F.col("invoiced_unit_price") > F.col("ordered_unit_price")).alias("over_priced"))

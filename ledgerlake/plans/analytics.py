@@ -127,3 +127,11 @@ def document_families(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlake.session import checkpoint_root
     checkpoint_root(spark)
     return families(D.silver_documents(spark, folder))
+
+
+def invoice_price_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit price on each invoice against the price on the PO it matched, per item."""
+    docs = D.silver_documents(spark, folder)
+    valid = curated.valid_documents(docs)
+    rec = reconcile.reconcile(curated.invoices(valid), curated.purchase_orders(valid))
+    return reconcile.invoice_price_variance(rec, lines.build_lines(docs))

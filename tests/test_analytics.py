@@ -18,7 +18,7 @@ EXACT = [
     "vendor_quality_rates", "spend_rollup_by_currency", "reconciliation_status_by_vendor",
     "late_arriving_documents", "spend_changes_since", "stage_latency_stats",
     "document_status_summary", "line_status_summary", "quarantine_invalid_documents",
-    "item_spend_summary", "heavy_hitter_vendors",
+    "item_spend_summary", "heavy_hitter_vendors", "invoice_price_variance",
 ]
 
 
