@@ -60,10 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    local_dir = tempfile.mkdtemp(prefix="ledgerlake-")
-    spark.sparkContext.setCheckpointDir(local_dir)
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    return local_dir
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
