@@ -48,12 +48,13 @@ def refresh_gold_tables(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def build_silver_tables(spark: SparkSession, extracted: DataFrame, store: TableStore,
-                        tolerance: float = headers.DEFAULT_TOLERANCE) -> None:
-    """Batch build of both silver tables into the store."""
+                        tolerance: float = headers.DEFAULT_TOLERANCE, with_lines: bool = True) -> None:
+    """Batch build of the silver tables into the store (lines only when asked for)."""
     store.replace(headers.build_documents(extracted, tolerance=tolerance), SILVER_DOCUMENTS,
                   DOCUMENTS_COMMENT, "silver")
-    store.replace(lines.build_lines(store.read(SILVER_DOCUMENTS), tolerance), SILVER_LINES,
-                  LINES_COMMENT, "silver")
+    if with_lines:
+        store.replace(lines.build_lines(store.read(SILVER_DOCUMENTS), tolerance), SILVER_LINES,
+                      LINES_COMMENT, "silver")
 
 
 def refresh_gold_from_extractions(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,14 +19,15 @@ from ledgerlake.store import TableStore
 from ledgerlake.streaming.silver import SILVER_DOCUMENTS, SILVER_LINES
 
 
-def _silver_store(spark: SparkSession, folder: str, label: str) -> TableStore:
+def _silver_store(spark: SparkSession, folder: str, label: str, with_lines: bool = True) -> TableStore:
     store = TableStore(spark, new_work_dir(spark, label))
-    build_silver_tables(spark, read_table(spark, folder, "doc_extractions"), store)
+    build_silver_tables(spark, read_table(spark, folder, "doc_extractions"), store,
+                        with_lines=with_lines)
     return store
 
 
 def silver_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver_store(spark, folder, "silver").read(SILVER_DOCUMENTS)
+    return _silver_store(spark, folder, "silver", with_lines=False).read(SILVER_DOCUMENTS)
 
 
 def silver_document_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,8 @@ def write_gold(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
 
 def gold_table(name: str):
     def build(spark: SparkSession, folder: str) -> DataFrame:
-        return write_gold(spark, _silver_store(spark, folder, name), name)
+        store = _silver_store(spark, folder, name, with_lines=name == "gold_document_lines")
+        return write_gold(spark, store, name)
     build.__name__ = name
     build.__doc__ = f"Publish ``{name}`` from silver built out of the folder's extractions."
     return build
@@ -83,7 +85,7 @@ gold_invoice_po_reconciliation = gold_table("gold_invoice_po_reconciliation")
 
 def quarantine_invalid_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every invalid header with its reason, written to a quarantine table."""
-    store = _silver_store(spark, folder, "quarantine")
+    store = _silver_store(spark, folder, "quarantine", with_lines=False)
     store.replace(quality.quarantine_invalid_documents(store.read(SILVER_DOCUMENTS)),
                   "quarantine_invalid_documents",
                   "Documents that fail validation, with the reason, kept for review.", "quarantine")
