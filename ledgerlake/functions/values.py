@@ -82,3 +82,23 @@ def quantity4(amount: Column) -> Column:
 def parse_payload(col: Column) -> Column:
     """Parse JSON text to VARIANT; malformed text gives NULL."""
     return F.try_parse_json(col)
+
+
+def utc_month_start(col: Column) -> Column:
+    """Midnight UTC on the first day of the month of a date or timestamp.
+
+    ``date_trunc`` works in the session time zone; shifting by that zone's
+    offset gives the UTC boundary whatever the session is set to.
+    """
+    if_timestamp = F.to_utc_timestamp(col.cast("timestamp"), F.current_timezone())
+    return F.from_utc_timestamp(F.date_trunc("month", if_timestamp), F.current_timezone())
+
+
+def utc_month_start_of_date(col: Column) -> Column:
+    """Midnight UTC on the first day of a DATE's month."""
+    return F.from_utc_timestamp(F.date_trunc("month", col), F.current_timezone())
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

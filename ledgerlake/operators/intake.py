@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.files import SUPPORTED_EXTENSIONS, content_id, file_extension, file_name
+from ledgerlake.functions.values import utc_date
 
 BRONZE_COLUMNS = ("document_id", "source_file_path", "source_file_name", "file_extension",
                   "file_size_bytes", "source_modified_at", "document_content", "ingested_at")
@@ -54,7 +55,7 @@ def unsupported_files(files: DataFrame) -> DataFrame:
 def ingest_volume_by_extension(files: DataFrame) -> DataFrame:
     """Files, bytes and distinct contents per UTC day and extension."""
     df = with_extension(files).select(
-        F.to_date("modificationTime").alias("day"), "file_extension", "length",
+        utc_date(F.col("modificationTime")).alias("day"), "file_extension", "length",
         content_id(F.col("content")).alias("document_id"))
     return df.groupBy("day", "file_extension").agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),

@@ -101,12 +101,13 @@ def item_spend_summary(valid_headers: DataFrame) -> DataFrame:
 
 
 def late_arriving_documents(valid_headers: DataFrame, min_lag_days: int = 45) -> DataFrame:
+    from ledgerlake.functions.values import utc_date, utc_month_start, utc_month_start_of_date
     df = valid_headers.where(F.col("document_date").isNotNull()).withColumn(
-        "lag_days", F.datediff(F.to_date("ingested_at"), F.col("document_date")))
+        "lag_days", F.datediff(utc_date(F.col("ingested_at")), F.col("document_date")))
     return df.where(F.col("lag_days") > min_lag_days).select(
         "document_id", "source_file_path", "document_type", "document_date", "ingested_at",
-        "lag_days", F.date_trunc("month", F.col("document_date")).alias("spend_month"),
-        F.date_trunc("month", F.col("ingested_at")).alias("arrival_month"))
+        "lag_days", utc_month_start_of_date(F.col("document_date")).alias("spend_month"),
+        utc_month_start(F.col("ingested_at")).alias("arrival_month"))
 
 
 def _seconds_between(start: str, end: str) -> Column:
@@ -119,8 +120,9 @@ def _nearest_rank(col: str, p: float) -> Column:
 
 def stage_latency_stats(extractions: DataFrame) -> DataFrame:
     """Nearest-rank p50/p95 and max of intake wait and processing time."""
+    from ledgerlake.functions.values import utc_month_start
     df = extractions.select(
-        F.date_trunc("month", F.col("ingested_at")).alias("month"), "file_extension",
+        utc_month_start(F.col("ingested_at")).alias("month"), "file_extension",
         _seconds_between("source_modified_at", "ingested_at").alias("wait_s"),
         _seconds_between("ingested_at", "extracted_at").alias("work_s"))
     return df.groupBy("month", "file_extension").agg(

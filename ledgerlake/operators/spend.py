@@ -12,8 +12,9 @@ SPEND_TYPES = ("invoice", "receipt")
 
 
 def month_start(col: Column) -> Column:
-    """Midnight UTC on the first day of the month, as a TIMESTAMP."""
-    return F.date_trunc("month", col)
+    """Midnight UTC on the first day of a date's month, as a TIMESTAMP."""
+    from ledgerlake.functions.values import utc_month_start_of_date
+    return utc_month_start_of_date(col)
 
 
 def spend_headers(valid: DataFrame) -> DataFrame:

@@ -50,3 +50,16 @@ def test_printed_amounts(spark):
                 "554264.20", "13.038"])
     assert got == [Decimal("1234.50"), Decimal("1234.50"), Decimal("13038.39"), Decimal("120985.23"),
                    None, Decimal("-10.00"), Decimal("554264.20"), Decimal("13038.00")]
+
+
+def test_utc_boundaries_do_not_depend_on_session_zone(spark, sf001):
+    from ledgerlake.plans import analytics, documents, intake
+    builds = [documents.gold_vendor_spend, analytics.late_arriving_documents,
+              analytics.stage_latency_stats, intake.ingest_volume_by_extension]
+    utc = [sorted(map(repr, b(spark, sf001).collect())) for b in builds]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [sorted(map(repr, b(spark, sf001).collect())) for b in builds]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
