@@ -15,8 +15,6 @@ import zipfile
 import zlib
 from xml.etree import ElementTree
 
-DEFAULT_MAX_DECOMPRESSED = 64 * 1024 * 1024
-
 IMAGE_EXTENSIONS = ("png", "jpg", "jpeg", "tif", "tiff")
 LEGACY_OFFICE_EXTENSIONS = ("doc", "ppt")
 
@@ -92,10 +90,10 @@ def _pdf_lines(content: bytes) -> list[str]:
     return lines
 
 
-def decode_pdf(data: bytes, max_decompressed: int = DEFAULT_MAX_DECOMPRESSED):
+def decode_pdf(data: bytes, max_decompressed: int | None = None):
     if not data.startswith(b"%PDF"):
         raise DecodeError("corrupt file: not a PDF")
-    if b"%%EOF" not in data[-1024:]:
+    if b"%%EOF" not in data:
         raise DecodeError("corrupt file: unexpected end of stream")
     if re.search(rb"/Encrypt\b", data):
         raise DecodeError("encrypted document")
@@ -122,13 +120,15 @@ def decode_pdf(data: bytes, max_decompressed: int = DEFAULT_MAX_DECOMPRESSED):
             if b"/FlateDecode" in body:
                 try:
                     inflater = zlib.decompressobj()
-                    raw = inflater.decompress(raw, max_decompressed + 1)
+                    raw = inflater.decompress(raw, max_decompressed + 1 if max_decompressed else 0)
                 except zlib.error as exc:
                     raise DecodeError("corrupt file: unexpected end of stream") from exc
-                if len(raw) > max_decompressed:
+                if max_decompressed and len(raw) > max_decompressed:
                     raise DecodeError("decompressed size limit exceeded")
+                if not inflater.eof:
+                    raise DecodeError("corrupt file: unexpected end of stream")
             total += len(raw)
-            if total > max_decompressed:
+            if max_decompressed and total > max_decompressed:
                 raise DecodeError("decompressed size limit exceeded")
             for line in _pdf_lines(raw):
                 if line.strip():
@@ -143,14 +143,14 @@ W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 A = "{http://schemas.openxmlformats.org/drawingml/2006/main}"
 
 
-def _open_zip(data: bytes, max_decompressed: int) -> zipfile.ZipFile:
+def _open_zip(data: bytes, max_decompressed: int | None) -> zipfile.ZipFile:
     if data.startswith(b"\xd0\xcf\x11\xe0"):
         raise DecodeError("encrypted document")
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
     except zipfile.BadZipFile as exc:
         raise DecodeError("corrupt file: unexpected end of stream") from exc
-    if sum(i.file_size for i in archive.infolist()) > max_decompressed:
+    if max_decompressed and sum(i.file_size for i in archive.infolist()) > max_decompressed:
         raise DecodeError("decompressed size limit exceeded")
     return archive
 
@@ -168,7 +168,7 @@ def _w_text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{W}t"))
 
 
-def decode_docx(data: bytes, max_decompressed: int = DEFAULT_MAX_DECOMPRESSED):
+def decode_docx(data: bytes, max_decompressed: int | None = None):
     archive = _open_zip(data, max_decompressed)
     root = _read_xml(archive, "word/document.xml")
     body = root.find(f"{W}body")
@@ -188,7 +188,7 @@ def decode_docx(data: bytes, max_decompressed: int = DEFAULT_MAX_DECOMPRESSED):
     return 1, elements
 
 
-def decode_pptx(data: bytes, max_decompressed: int = DEFAULT_MAX_DECOMPRESSED):
+def decode_pptx(data: bytes, max_decompressed: int | None = None):
     archive = _open_zip(data, max_decompressed)
     slides = sorted((n for n in archive.namelist() if re.match(r"ppt/slides/slide\d+\.xml$", n)),
                     key=lambda n: int(re.search(r"(\d+)\.xml$", n).group(1)))
@@ -209,7 +209,7 @@ BUILTIN_DECODERS = {"pdf": decode_pdf, "docx": decode_docx, "pptx": decode_pptx}
 
 
 def decode(extension: str, data: bytes | None, decoders=None,
-           max_decompressed: int = DEFAULT_MAX_DECOMPRESSED):
+           max_decompressed: int | None = None):
     """Decode one file; returns (page_count, elements, error)."""
     decoders = {**BUILTIN_DECODERS, **(decoders or {})}
     try:

@@ -16,7 +16,7 @@ ROW_KEYS = ("document_id", "source_file_path", "extracted_at")
 
 def _with_payload(extractions: DataFrame) -> DataFrame:
     return extractions.withColumn("v", parse_payload(F.col("extracted_document"))).where(
-        F.col("v").isNotNull())
+        F.col("extracted_document").isNotNull())
 
 
 def _value(v: Column, field: str) -> Column:

@@ -36,10 +36,10 @@ def family_links(headers: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component."""
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = edges.join(labels, edges["src"] == labels["node"]).select(
             edges["dst"].alias("node"), labels["label"])
         relaxed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
@@ -51,8 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def document_families(headers: DataFrame) -> DataFrame:

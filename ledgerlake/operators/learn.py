@@ -124,8 +124,8 @@ def candidate_labels(parsed: DataFrame) -> DataFrame:
     els = parsed.select("document_id", F.explode(_elements(F.col("parsed_document"))).alias("e")).where(
         F.col("e.kind") == "text")
     text = F.col("e.text")
-    colon = r"^\s*([^:]{1,40}?)\s*:\s*(.+)$"
-    digit = r"^\s*([^0-9]{1,40}?)\s+(\S*[0-9].*)$"
+    colon = r"^\s*([^:]+?)\s*:\s*(.+)$"
+    digit = r"^\s*([^0-9]+?)\s+(\S*[0-9].*)$"
     label = F.when(text.rlike(colon), F.regexp_extract(text, colon, 1)).otherwise(
         F.regexp_extract(text, digit, 1))
     value = F.when(text.rlike(colon), F.regexp_extract(text, colon, 2)).otherwise(

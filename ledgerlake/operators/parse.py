@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField, StructType)
 
-from ledgerlake.functions.decoders import DEFAULT_MAX_DECOMPRESSED
 
 ELEMENT = StructType([StructField("page", IntegerType()), StructField("position", IntegerType()),
                       StructField("kind", StringType()), StructField("text", StringType())])
@@ -53,7 +52,7 @@ def _decode_batches(decoders, max_decompressed):
 
 
 def parse_documents(bronze: DataFrame, decoders: dict | None = None,
-                    max_decompressed: int = DEFAULT_MAX_DECOMPRESSED,
+                    max_decompressed: int | None = None,
                     parsed_at: Column | None = None) -> DataFrame:
     """``silver_parsed_documents`` from ``bronze_documents`` rows.
 

@@ -20,7 +20,7 @@ MATCH_STATUSES = ("MATCHED", "INVOICE_HAS_NO_PO_NUMBER", "PO_NOT_FOUND", "VENDOR
 
 
 def line_count(items: Column) -> Column:
-    return F.coalesce(F.size(items), F.lit(0)).cast("bigint")
+    return F.when(items.isNull(), 0).otherwise(F.size(items)).cast("bigint")
 
 
 def lines_with_status(items: Column, status: str | None = None, negate: bool = False,

@@ -9,7 +9,7 @@ from ledgerlake.operators import curated, headers, lines, quality, reconcile, sp
 from ledgerlake.plans import documents as D
 
 AS_OF = "2025-01-31"
-SPEND_CUTOFF = "2024-10-01 00:00:00"
+SPEND_CUTOFF = "2024-10-01 00:00:00+00:00"
 
 
 def _valid(spark, folder):

@@ -5,6 +5,6 @@ WITH p AS (
 )
 SELECT document_id, source_file_path, extracted_at, payment_method,
        regexp_replace(payment_method,
-                      '[0-9](?:[ -]?[0-9]){8,14}[ -]?([0-9])[ -]?([0-9])[ -]?([0-9])[ -]?([0-9])',
+                      '[0-9](?:[ -]*[0-9]){8,}[ -]*([0-9])[ -]*([0-9])[ -]*([0-9])[ -]*([0-9])',
                       '****\1\2\3\4', 'g') AS payment_method_masked
 FROM p WHERE payment_method IS NOT NULL

@@ -15,9 +15,9 @@ FILE_SCHEMA = StructType([
     StructField("content", BinaryType(), True),
 ])
 
-# Far beyond any real file age: the file source otherwise skips files whose
-# modification time is older than its default age limit after the first run.
-MAX_FILE_AGE = "36500d"
+# The largest age in milliseconds, as days. Ages count from the newest file seen, so with a
+# smaller limit one file dated far in the future would make the source skip all others.
+MAX_FILE_AGE = "106751991167d"
 
 
 def scan_files(spark: SparkSession, path: str, supported_only: bool = True) -> DataFrame:
