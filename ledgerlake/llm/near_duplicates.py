@@ -80,9 +80,9 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
 
     Returns the links (``a``, ``b``: hashes of texts) and the labels of linked texts (``key``,
     ``label``). Texts are candidates if one of their sketches agrees. In each group of candidates
-    all texts are compared with one of them, another in every sketch; then texts of groups that are
-    still apart are compared with new partners, until a pass finds no further link. So large groups
-    of copies cost a few comparisons per text.
+    all texts are compared with the smallest key, which is the same in most sketches of one large
+    group of copies. Texts of groups that are still apart are then compared with new partners, another
+    in every sketch, until a pass finds no further link.
     """
     texts = keyed_texts(documents, text)
 
@@ -125,7 +125,7 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
         if labels is not None:
             grouped = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
         partner = grouped.groupBy("sketch").agg(
-            F.min_by(F.struct("key", "label"), F.xxhash64("key", "sketch", F.lit(turn))).alias("hub"),
+            F.min_by(F.struct("key", "label"), F.xxhash64("key", "sketch", F.lit(turn)) if turn else F.col("key")).alias("hub"),
             F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("sketch", "hub")
         pairs = grouped.join(partner, "sketch").where("label != hub.label").select(
             F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
