@@ -104,6 +104,15 @@ class TableStore:
             return {}
         return json.loads(self._read_text(f"{self.version_path(name, version)}/{PROPERTIES}"))
 
+    # -- work left over between runs ------------------------------------------
+    def set_due(self, job: str, due: bool) -> None:
+        """Remember, also after a crash, whether a job still has to run."""
+        self._write_text(f"{self.state_path(job)}/due", "yes" if due else "no")
+
+    def is_due(self, job: str) -> bool:
+        path = f"{self.state_path(job)}/due"
+        return self.exists(path) and self._read_text(path) == "yes"
+
     # -- reads and writes ---------------------------------------------------
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None

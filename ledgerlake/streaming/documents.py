@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import extract, headers, intake, lines, parse
 from ledgerlake.plans.jobs import GOLD_TABLES, refresh_gold_tables
 from ledgerlake.store import TableStore
-from ledgerlake.streaming.epochs import read_epochs, run_batches, write_epoch
+from ledgerlake.streaming.epochs import EPOCH, read_epochs, run_batches, write_epoch
 
 STAGES = {
     "bronze_documents": ("Supported files as they arrived, one row per path, with their bytes.", "bronze"),
@@ -27,8 +27,24 @@ STAGES = {
 }
 
 
-def _stage_root(store: TableStore, name: str) -> str:
-    version = store.current_version(name) or 1
+GOLD_REFRESH = "gold_refresh"
+REBUILT = -1  # batch number of the rows that a backfill wrote
+
+
+def _stage_root(spark: SparkSession, store: TableStore, name: str) -> str:
+    """The folder that takes a table's batches.
+
+    A table rebuilt by a backfill has no batch folders, and readers would not see those added
+    to it. Its rows are first copied into a new version, as the batch before all others.
+    """
+    version = store.current_version(name)
+    if version is None:
+        return store.version_path(name, 1)
+    if EPOCH not in spark.read.parquet(store.version_path(name, version)).columns:
+        rebuilt = store.read(name, version)
+        version = store.next_version(name)
+        write_epoch(rebuilt, store.version_path(name, version), REBUILT)
+        store.commit(name, version, *STAGES[name])
     return store.version_path(name, version)
 
 
@@ -46,8 +62,8 @@ def process_documents(spark: SparkSession, files: DataFrame, store: TableStore,
     ``paths_unique_per_batch=True`` to skip the within-batch step that
     shuffles file bytes.
     """
-    roots = {name: _stage_root(store, name) for name in STAGES}
-    appended = {"rows": 0}
+    roots = {name: _stage_root(spark, store, name) for name in STAGES}
+    rebuilt_documents = f"{roots['silver_documents']}/{EPOCH}={REBUILT}"
 
     def step(batch: DataFrame, epoch: int) -> None:
         first = intake.register_documents(batch)
@@ -68,19 +84,25 @@ def process_documents(spark: SparkSession, files: DataFrame, store: TableStore,
             return spark.read.parquet(f"{roots[name]}/epoch={epoch}")
 
         new_bronze = put("bronze_documents", first.select(*intake.BRONZE_COLUMNS))
+        if new_bronze.limit(1).count():
+            store.set_due(GOLD_REFRESH, True)
         parsed = put("silver_parsed_documents", parse.parse_documents(new_bronze, decoders))
         extracted = put("silver_extracted_documents", extract.extract_fields(parsed))
+        if store.exists(rebuilt_documents):
+            # A batch that broke off before a backfill is replayed after it, with rows it has.
+            known = spark.read.parquet(rebuilt_documents).select("source_file_path")
+            extracted = extracted.join(known, "source_file_path", "left_anti").select(*extracted.columns)
         docs = put("silver_documents", headers.build_documents(extracted, tolerance=tolerance))
         put("silver_document_lines", lines.build_lines(docs, tolerance))
         for name, (comment, quality) in STAGES.items():
             if not store.has(name):
                 store.commit(name, 1, comment, quality)
-        appended["rows"] += new_bronze.count()
 
     run_batches(files, store.checkpoint_path("process_documents", 0), step)
-    if appended["rows"] > 0 or not all(store.has(t) for t in GOLD_TABLES):
+    if store.is_due(GOLD_REFRESH) or not all(store.has(t) for t in GOLD_TABLES):
         if store.has("silver_documents"):
             refresh_gold_tables(spark, store)
+            store.set_due(GOLD_REFRESH, False)
     counts = [(name, store.read(name).count()) for name in (*STAGES, *GOLD_TABLES)
               if store.has(name)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -183,6 +183,41 @@ def test_process_documents_two_waves_equal_batch_and_idle_run_changes_nothing(
     assert sorted(map(tuple, idle.collect())) == sorted(map(tuple, counts.collect()))
 
 
+def test_documents_after_a_backfill_and_a_crash_reach_every_table(
+        spark, sf001, scratch, deliver, monkeypatch):
+    from ledgerlake.streaming import documents
+    source, send, n = deliver(sf001, "doc_files", "modificationTime")
+    store = TableStore(spark, f"{scratch}/store")
+
+    def process():
+        documents.process_documents(spark, read_increment(spark, source), store)
+
+    def paths(name):
+        return sorted(r[0] for r in store.read(name).select("source_file_path").collect())
+
+    def crash(*_):
+        raise RuntimeError("lost before gold was refreshed")
+
+    send(0)
+    process()
+    first = paths("silver_documents")
+    silver.reprocess_documents(spark, store.version_path("silver_extracted_documents", 1), store,
+                               cascade=True)
+    for i in range(1, n):
+        send(i)
+    with monkeypatch.context() as patch:
+        patch.setattr(documents, "refresh_gold_tables", crash)
+        with pytest.raises(RuntimeError):
+            process()
+    process()
+    assert len(first) < len(paths("silver_documents"))
+    assert paths("silver_documents") == paths("silver_extracted_documents")
+    valid = store.read("silver_documents").where("validation_status = 'VALID'")
+    assert same_rows(store.read("gold_documents"), valid)
+    ids = store.read("silver_documents").select("document_id").distinct()
+    assert store.read("silver_document_lines").join(ids, "document_id", "left_anti").count() == 0
+
+
 def test_dedupe_stream_equals_batch(spark, odd, scratch, deliver):
     source, send, n = deliver(odd, "doc_files", "modificationTime")
     store = TableStore(spark, f"{scratch}/store")
