@@ -66,13 +66,15 @@ def components(links: DataFrame) -> DataFrame:
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "near-links")
     labels = stored(both.groupBy(F.col("a").alias("key")).agg(F.least("key", F.min("b")).alias("label")), "near-labels")
     while True:
-        near = both.join(labels, both["b"] == labels["key"]).select(F.col("a").alias("key"), "label")
-        lower = labels.union(near).groupBy("key").agg(F.min("label").alias("label"))
+        near = both.join(labels, both["b"] == labels["key"]).select(
+            F.col("a").alias("key"), "label", F.lit(None).cast("long").alias("old"))
+        lower = labels.withColumn("old", F.col("label")).union(near).groupBy("key").agg(
+            F.min("label").alias("label"), F.min("old").alias("old"))
         jump = labels.select(F.col("key").alias("label"), F.col("label").alias("next"))
-        lower = stored(lower.join(jump, "label", "left").select("key", F.least("label", "next").alias("label")), "near-labels")
-        if not lower.join(labels.withColumnRenamed("label", "old"), "key").where("label != old").limit(1).count():
-            return lower
-        labels = lower
+        lower = stored(lower.join(jump, "label", "left").select("key", F.least("label", "next").alias("label"), "old"), "near-labels")
+        labels = lower.drop("old")
+        if not lower.where("label != old").limit(1).count():
+            return labels
 
 
 def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
