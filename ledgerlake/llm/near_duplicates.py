@@ -15,6 +15,7 @@ from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import numbered, shingles
 
 SKETCHES = 14    # pairs of k-mers per text; at similarity 0.8 about one text in a million shares none
+PARTNERS = 4     # texts that a group of candidates is compared with in one pass
 
 
 def order_minhash(hashes: np.ndarray, offsets: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
@@ -83,8 +84,8 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
     Returns the links (``a``, ``b``: hashes of texts) and the labels of linked texts (``key``,
     ``label``). Texts are candidates if one of their sketches agrees. In each group of candidates
     all texts are compared with the smallest key, which is the same in most sketches of one large
-    group of copies. Texts of groups that are still apart are then compared with new partners, another
-    in every sketch, until a pass finds no further link.
+    group of copies. Texts of groups that are still apart are then compared with up to ``PARTNERS`` new
+    partners in every sketch, drawn from different labels, until a pass finds no further link.
     """
     texts = keyed_texts(documents, text)
 
@@ -126,10 +127,13 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
         grouped = groups.withColumn("label", F.col("key"))
         if labels is not None:
             grouped = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-        partner = grouped.groupBy("sketch").agg(
+        slot = F.pmod(F.xxhash64("label", "sketch", F.lit(turn)), F.lit(PARTNERS if turn else 1))
+        partners = grouped.groupBy("sketch", slot.alias("slot")).agg(
             F.min_by(F.struct("key", "label"), F.xxhash64("key", "sketch", F.lit(turn)) if turn else F.col("key")).alias("hub"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("sketch", "hub")
-        pairs = grouped.join(partner, "sketch").where("label != hub.label").select(
+            F.min("label").alias("low"), F.max("label").alias("high")).groupBy("sketch").agg(
+            F.collect_list("hub").alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high")).where(
+            "low != high").select("sketch", F.explode("hubs").alias("hub"))
+        pairs = grouped.join(partners, "sketch").where("label != hub.label").select(
             F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
