@@ -15,7 +15,9 @@ from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import numbered, shingles
 
 SKETCHES = 14    # pairs of k-mers per text; at similarity 0.8 about one text in a million shares none
-PARTNERS = 4     # texts that a group of candidates is compared with in one pass
+PARTNERS = 4     # texts that a group of candidates is compared with in one quick pass
+PASSES = 2       # quick passes, which leave less to do for the comparison of all pairs
+BLOCK = 1000     # texts of a large group that are compared with as many others in one task
 
 
 def order_minhash(hashes: np.ndarray, offsets: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
@@ -62,6 +64,75 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return share(len(order))
 
 
+def block_links(keys: np.ndarray, labels: np.ndarray, kmers: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                least: float) -> list[tuple[int, int]]:
+    """Links that join the labels of similar texts, from all pairs of a ``left`` and a ``right`` text.
+
+    The k-mers that two texts share in any order are counted for all pairs at once. Only pairs
+    that share enough of them and have no common label yet are aligned.
+    """
+    sizes = np.array([len(k) for k in kmers])
+    text = np.repeat(np.arange(len(kmers)), sizes)
+    _, column, times = np.unique(np.concatenate(kmers), return_inverse=True, return_counts=True)
+    common = times > 1
+    column, text = (np.cumsum(common) - 1)[column][common[column]], text[common[column]]
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], text[order]
+    same = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(common.sum()), 4096):
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        held = np.zeros((len(kmers), 4096), np.float32)
+        held[text[part], column[part] - first] = 1
+        same += held[left] @ held[right].T
+    enough = same >= least * (sizes[left][:, None] + sizes[right] - same) - 1e-3 * sizes[right]
+    i, j = np.nonzero(enough & (labels[left][:, None] != labels[right]))
+    i, j, labels, found = left[i], right[j], labels.copy(), []
+    while len(i):
+        a, b = i[0], j[0]
+        if alignment(kmers[a], kmers[b], least) > 0:
+            found.append((min(keys[a], keys[b]), max(keys[a], keys[b])))
+            labels[labels == labels[b]] = labels[a]
+            apart = labels[i] != labels[j]
+            i, j = i[apart], j[apart]
+        else:
+            i, j = i[1:], j[1:]
+    return found
+
+
+def remaining_links(groups: DataFrame, kmers: DataFrame, least: float) -> DataFrame:
+    """Compare all candidates whose labels differ (``groups``: ``sketch``, ``key``, ``label``).
+
+    A group of more than ``BLOCK`` texts is cut into blocks by a hash, and each pair of blocks is a
+    group of its own. Texts of the most common label are not compared with each other, so they
+    are sent only to the blocks of the others.
+    """
+    counted = groups.groupBy("sketch", "label").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("who"))
+    sketches = counted.groupBy("sketch").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"),
+        F.bit_xor("who").alias("who")).where("n > most AND n > 2")  # a group of two was compared by the first pass
+    # Similar texts share several sketches; equal groups are compared once.
+    sketches = sketches.groupBy("who", "n").agg(F.min_by(F.struct("sketch", "main", "most"), "sketch").alias("one")).select("one.*", "n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    whole = F.col("n") <= BLOCK
+    others = F.when(whole, 1).otherwise(blocks(F.col("n") - F.col("most")))
+    every = F.when(whole, 1).otherwise(others + blocks(F.col("most")))
+    main = ~whole & (F.col("label") == F.col("main"))
+    place = F.xxhash64("key", F.lit("block"))
+    block = F.when(main, others + F.pmod(place, every - others)).otherwise(F.pmod(place, others)).cast("int")
+    cells = groups.join(sketches, "sketch").select("sketch", "key", "label", block.alias("block"), F.explode(
+        F.sequence(F.lit(0), F.when(main, others).otherwise(every) - 1)).alias("other")).select(
+        "sketch", "key", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        block = cell["block"].to_numpy()
+        left, right = (np.flatnonzero(block == cell[side][0].as_py()) for side in ("low", "high"))
+        found = block_links(cell["key"].to_numpy(), cell["label"].to_numpy(), [
+            np.frombuffer(k.as_py(), np.uint32) for k in cell["kmers"]], left, right, least)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return cells.join(kmers, "key").groupBy("sketch", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label each linked key with the smallest key that it is connected to (``key``, ``label``)."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "near-links")
@@ -84,8 +155,8 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
     Returns the links (``a``, ``b``: hashes of texts) and the labels of linked texts (``key``,
     ``label``). Texts are candidates if one of their sketches agrees. In each group of candidates
     all texts are compared with the smallest key, which is the same in most sketches of one large
-    group of copies. Texts of groups that are still apart are then compared with up to ``PARTNERS`` new
-    partners in every sketch, drawn from different labels, until a pass finds no further link.
+    group of copies, and then with up to ``PARTNERS`` texts of other labels. That joins most similar
+    texts; at last all candidates that still have different labels are compared.
     """
     texts = keyed_texts(documents, text)
 
@@ -121,33 +192,26 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
                      for a, b in zip(batch.column("a_kmers"), batch.column("b_kmers"))]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    links = labels = tested = None
-    turn = 0
-    while True:
-        grouped = groups.withColumn("label", F.col("key"))
-        if labels is not None:
-            grouped = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    def labelled(labels: DataFrame) -> DataFrame:
+        return groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+
+    grouped, links = groups.withColumn("label", F.col("key")), None
+    for turn in range(PASSES):
         slot = F.pmod(F.xxhash64("label", "sketch", F.lit(turn)), F.lit(PARTNERS if turn else 1))
         partners = grouped.groupBy("sketch", slot.alias("slot")).agg(
             F.min_by(F.struct("key", "label"), F.xxhash64("key", "sketch", F.lit(turn)) if turn else F.col("key")).alias("hub"),
             F.min("label").alias("low"), F.max("label").alias("high")).groupBy("sketch").agg(
             F.collect_list("hub").alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high")).where(
             "low != high").select("sketch", F.explode("hubs").alias("hub"))
-        pairs = grouped.join(partners, "sketch").where("label != hub.label").select(
-            F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "near-pairs")
+        pairs = stored(grouped.join(partners, "sketch").where("label != hub.label").select(
+            F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct(), "near-pairs")
         found = stored(pairs.join(kmers.select(F.col("key").alias("a"), F.col("kmers").alias("a_kmers")), "a")
                        .join(kmers.select(F.col("key").alias("b"), F.col("kmers").alias("b_kmers")), "b")
                        .mapInArrow(align, "a long, b long"), "near-found")
-        tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
-        if labels is None or found.limit(1).count():
-            labels = components(links)
-        else:
-            return links, labels
-        turn += 1
+        grouped = labelled(components(links))
+    links = links.union(stored(remaining_links(grouped, kmers, least), "near-found"))
+    return links, components(links)
 
 
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5,
