@@ -50,8 +50,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix, with the words to take from each; drop those not taken."""
-    mixed = mix_sources(docs, carry=True).where("taken > 0")
+    """Put the documents in the order of the mix, with the words to take from each; drop those not taken.
+
+    A document that the mix takes twice is two rows, each at its own position.
+    """
+    mixed = mix_sources(docs, carry=True)
     return mixed.select("document.*", F.col("finish").alias("mix_position"), F.col("taken").alias("mix_words"))
 
 

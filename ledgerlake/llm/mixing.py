@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +54,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
 
     Returns one row per input row in the order of the queue: ``id``, ``size`` (words),
     ``source_size``, ``target``, ``finish`` (null where the target is 0) and ``taken`` (words,
-    repeats counted); with ``carry`` also ``document``, a struct of all input columns. Null texts
-    have size 0; a null source is a source of its own. Reruns give the same rows.
+    repeats counted). With ``carry`` it returns what the mix consists of instead: one row per round
+    in which a document is taken, with that round's ``finish`` and ``taken``, and ``document``, a
+    struct of all input columns. Null texts have size 0; a null source is a source of its own.
+    Reruns give the same rows.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     place = F.xxhash64(F.lit(seed), F.col(id), F.col(text))
@@ -71,14 +75,20 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
         targets, "name")
     queue = Window.partitionBy("name", "slot").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
     goal, start = F.round("target").cast("long"), F.col("start")
-    part = lambda begun: F.greatest(F.lit(0), F.least(F.col("size"), goal - begun))
-    return (rows.withColumn("within", F.coalesce(F.sum("size").over(queue), F.lit(0)))
+    rounds = F.array(*[F.struct(
+        F.try_divide((begun + F.col("size")).cast("double"), F.col("target")).alias("finish"),
+        F.greatest(F.lit(0), F.least(F.col("size"), goal - begun)).cast("long").alias("taken"))
+        for begun in (start + F.col("source_size") * n for n in range(ceil(most)))])
+    mixed = (rows.withColumn("within", F.coalesce(F.sum("size").over(queue), F.lit(0)))
             .join(slots, ["name", "slot"]).withColumn("start", F.col("ahead") + F.col("within"))
-            .select(F.col("id").alias(id), "size", "source_size", "target",
-                    F.try_divide((start + F.col("size")).cast("double"), F.col("target")).alias("finish"),
-                    (part(start) + part(start + F.col("source_size"))).cast("long").alias("taken"),
-                    *(["document"] if carry else []))
-            .orderBy(F.col("finish").asc_nulls_last()))
+            .withColumn("rounds", rounds))
+    shown = [F.col("id").alias(id), "size", "source_size", "target"]
+    if carry:
+        mixed = mixed.select(*shown, "document", F.inline("rounds")).where("taken > 0")
+    else:
+        mixed = mixed.select(*shown, F.col("rounds")[0]["finish"].alias("finish"), F.aggregate(
+            "rounds", F.lit(0).cast("long"), lambda total, r: total + r["taken"]).alias("taken"))
+    return mixed.orderBy(F.col("finish").asc_nulls_last())
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
