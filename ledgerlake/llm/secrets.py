@@ -20,8 +20,8 @@ SHAPES = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-# A string of at least 20 symbols with a digit, not part of a longer one.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
+# A string of at least 20 symbols, not part of a longer one. It may follow "=", as in NAME=value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 # Texts without any of these (in lower case) can't match, and are not searched by pattern.
 HINTS = {"assign": ("password", "passwd", "secret", "token", "apikey", "api_key"), "access": ("akia",)}
@@ -67,7 +67,7 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    return spans(text, CANDIDATE, maybe=F.rlike(text, F.lit("[0-9]")))
+    return spans(text, CANDIDATE)
 
 
 def randomness(value: Column) -> Column:
