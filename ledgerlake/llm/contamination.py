@@ -14,7 +14,7 @@ from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import shingles
 
 BLOCKS = 16      # blocks of a 64-bit fingerprint: all within BLOCKS - 1 bits share one
-ITEM = "item_id string, words int, print long, shingles array<long>"
+ITEM = "item_id string, item long, words int, print long, shingles array<long>"
 
 
 def _sized(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ def _fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, item: str, text: str, words: int) -> DataFrame:
-    """One row per non-empty benchmark item with its size, fingerprint and shingles."""
+    """One row per non-empty benchmark item with its size, fingerprint and shingles; ``item`` names its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,6 +39,8 @@ def _items(benchmark: DataFrame, item: str, text: str, words: int) -> DataFrame:
                 rows = [(first + i, n, hashes[a:b]) for i, (n, a, b) in enumerate(zip(sizes, offsets[:-1], offsets[1:])) if n]
                 yield pa.record_batch({
                     "item_id": batch.column("item_id").take(pa.array([r[0] for r in rows], pa.int64())),
+                    "item": pa.array([int(mix(np.bitwise_xor.reduce(mix(r[2] + np.arange(len(r[2]), dtype=np.uint64)), keepdims=True)).view(np.int64)[0])
+                                      for r in rows], pa.int64()),
                     "words": pa.array([r[1] for r in rows], pa.int32()),
                     "print": pa.array([int(_fingerprints(r[2], len(r[2])).view(np.int64)[0]) for r in rows], pa.int64()),
                     "shingles": pa.array([r[2].view(np.int64) for r in rows], pa.list_(pa.int64()))})
@@ -54,14 +56,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     Windows have the item's number of words. A window is compared with an item if their SimHashes
     differ in fewer than 16 of 64 bits; a shared block of bits finds all of these. The similarity is
     the weighted Jaccard index of their five-word shingles. A shingle weighs one over the number of
-    items that hold it, so phrases common to many items count little.
+    different items that hold it, so phrases common to many items count little. Items with the same
+    words are one item for this, and each of their ids is returned.
 
     Which shingles the benchmark has is sent to the tasks as a bit table of fixed size, so only
     windows that can be similar enough are fingerprinted. An item of fewer than five words is one
     shingle and is found where it is a whole text. Null and empty texts and items match nothing.
     Rows with equal ids count as one document; other columns are not read.
     """
-    items = stored(_items(benchmark, item, item_text, words), "benchmark-items")
+    every = stored(_items(benchmark, item, item_text, words), "benchmark-items")
+    items = stored(every.drop("item_id").dropDuplicates(["item"]), "benchmark-texts")
     each = items.select("words", F.explode("shingles").alias("shingle"))
     context = items.sparkSession.sparkContext
     any_size = context.broadcast(BitTable.of(each.select(F.col("shingle").alias("hash"))))
@@ -110,19 +114,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     width = 64 // BLOCKS
     blocks = F.posexplode(F.array(*[F.shiftrightunsigned("print", block * width).bitwiseAND((1 << width) - 1)
                                     for block in range(BLOCKS)])).alias("block", "bits")
-    owned = items.select("item_id", "words", "print", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    owned = items.select("item", "words", "print", F.explode(F.array_distinct("shingles")).alias("shingle"))
     weights = owned.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    index = stored(owned.join(weights, "shingle").groupBy("item_id", "words", "print").agg(
+    index = stored(owned.join(weights, "shingle").groupBy("item", "words", "print").agg(
         F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("total")),
-        "benchmark-index").select("item_id", "words", F.col("print").alias("item_print"), "weights", "total", blocks)
+        "benchmark-index").select("item", "words", F.col("print").alias("item_print"), "weights", "total", blocks)
     pairs = found.select("*", blocks).join(index, ["words", "block", "bits"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
     shared = F.aggregate(F.array_intersect("shingles", F.map_keys("weights")), F.lit(0.0),
                          lambda total, s: total + F.element_at("weights", s))
     strange = F.size(F.filter("shingles", lambda s: ~F.map_contains_key("weights", s)))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before")))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
     return (pairs.withColumn("similarity", shared / (F.col("total") + strange)).where(F.col("similarity") >= least)
-            .groupBy("id", "item_id").agg(best.alias("best"))
+            .groupBy("id", "item").agg(best).join(every.select("item", "item_id").distinct(), "item")
+            .groupBy("id", "item_id").agg(F.max("best").alias("best"))
             .select(F.col("id").alias(id), F.col("item_id").alias(item), "best.similarity", (-F.col("best.before")).alias("start")))
 
 
