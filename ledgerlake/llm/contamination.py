@@ -53,7 +53,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     """Return one row per document and benchmark item that it holds: ``id``, ``item``, ``similarity``
     and ``start`` (first word of the most similar window, from 0).
 
-    Windows have the item's number of words. A window is compared with an item if their SimHashes
+    Windows have the item's number of words; a text that is shorter, but has at least ``least`` of the
+    item's number of shingles, is one window. A window is compared with an item if their SimHashes
     differ in fewer than 16 of 64 bits; a shared block of bits finds all of these. The similarity is
     the weighted Jaccard index of their five-word shingles. A shingle weighs one over the number of
     different items that hold it, so phrases common to many items count little. Items with the same
@@ -61,7 +62,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
 
     Which shingles the benchmark has is sent to the tasks as a bit table of fixed size, so only
     windows that can be similar enough are fingerprinted. An item of fewer than five words is one
-    shingle and is found where it is a whole text. Null and empty texts and items match nothing.
+    shingle and is found wherever these words stand in a row. Null and empty texts and items match nothing.
     Rows with equal ids count as one document; other columns are not read.
     """
     every = stored(_items(benchmark, item, item_text, words), "benchmark-items")
@@ -87,22 +88,37 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
                 for text_ in np.flatnonzero(hits[offsets[1:]] > hits[offsets[:-1]]):
                     own = hashes[offsets[text_]:offsets[text_ + 1]]
                     for size in sizes:
-                        length = max(size - words + 1, 1)
-                        if length > len(own):
+                        if size < words:
+                            continue
+                        length = size - words + 1
+                        if len(own) < least * length - 1e-9:
                             break
+                        span = min(length, len(own))
                         known = np.r_[0, np.cumsum(by_size.value.has(_sized(own, np.array([size], np.uint64))))]
                         # Shingles of no item weigh 1 each, as much as any, so too many rule a window out.
-                        enough = length * (1 - (1 - least) / least)
-                        found = np.flatnonzero(known[length:] - known[:-length] >= max(enough, 1))
+                        enough = span - length * (1 - least) / least - 1e-9
+                        found = np.flatnonzero(known[span:] - known[:-span] >= max(enough, 1))
                         if len(found):
-                            low, high = found[0], found[-1] + length
-                            near = _fingerprints(own[low:high], length)
+                            low, high = found[0], found[-1] + span
+                            near = _fingerprints(own[low:high], span)
                             for start in found.tolist():
                                 rows.append(first + int(text_))
                                 starts.append(start)
                                 lengths.append(size)
                                 prints.append(int(near[start - low].astype(np.int64)))
-                                contents.append(own[start:start + length].view(np.int64))
+                                contents.append(own[start:start + span].view(np.int64))
+            for size in (size for size in sizes if size < words):
+                for first, hashes, offsets in shingles(batch.column("text"), size):
+                    places = np.flatnonzero(by_size.value.has(_sized(hashes, np.array([size], np.uint64))))
+                    text_ = np.searchsorted(offsets, places, side="right") - 1
+                    # The first place of each item in a text is enough.
+                    _, once = np.unique(np.stack([text_.astype(np.uint64), hashes[places]]), axis=1, return_index=True)
+                    for place, row in zip(places[once].tolist(), text_[once].tolist()):
+                        rows.append(first + row)
+                        starts.append(place - int(offsets[row]))
+                        lengths.append(size)
+                        prints.append(int(_fingerprints(hashes[place:place + 1], 1).view(np.int64)[0]))
+                        contents.append(hashes[place:place + 1].view(np.int64))
             yield pa.record_batch({
                 "id": batch.column("id").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int32()),
                 "words": pa.array(lengths, pa.int32()), "print": pa.array(prints, pa.int64()),
