@@ -1,15 +1,14 @@
 """Remove byte strings that the corpus holds more than once.
 
-The suffixes of all texts are sorted by most-significant-digit passes, and only as deep
-as the length that counts as a repeat. A pass keeps no group of one:
-
-1. the first digit is a short string inside the first ``length`` bytes, chosen by its
-   hash, so that a few hundred neighbouring suffixes share one entry;
-2. the next digit splits each surviving group into blocks of ``BLOCK`` neighbouring
-   suffixes: equal blocks repeat as a whole, blocks that agree only in the part common
-   to all their suffixes go on;
-3. the last digit is the suffix itself, to exactly ``length`` bytes. Groups that are
-   still equal are the repeated strings.
+Windows of ``length`` bytes are grouped by hashes in three passes; no suffix is sorted. A
+pass keeps no group of one:
+
+1. the first groups windows by a short string inside them, chosen by its hash, so that a
+   few hundred neighbouring windows share one entry;
+2. the next groups blocks of ``BLOCK`` neighbouring windows: equal blocks repeat as a
+   whole, blocks that agree only in the part common to all their windows go on;
+3. the last groups single windows by the hash of all their bytes. Groups that are still
+   equal are the repeated strings.
 """
 
 from __future__ import annotations
