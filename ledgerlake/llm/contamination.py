@@ -13,7 +13,7 @@ from ledgerlake.llm.repeats import BitTable, stored
 from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import shingles
 
-BLOCKS = 16      # blocks of a 64-bit fingerprint: all within BLOCKS - 1 bits share one
+BLOCKS = 24      # blocks of a 64-bit fingerprint: all within BLOCKS - 1 bits share one
 ITEM = "item_id string, item long, words int, print long, shingles array<long>"
 
 
@@ -55,7 +55,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
 
     Windows have the item's number of words; a text that is shorter, but has at least ``least`` of the
     item's number of shingles, is one window. A window is compared with an item if their SimHashes
-    differ in fewer than 16 of 64 bits; a shared block of bits finds all of these. The similarity is
+    differ in fewer than 24 of 64 bits; a shared block of bits finds all of these. The similarity is
     the weighted Jaccard index of their five-word shingles. A shingle weighs one over the number of
     different items that hold it, so phrases common to many items count little. Items with the same
     words are one item for this, and each of their ids is returned.
@@ -127,9 +127,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     kind = dict(documents.select(id).dtypes)[id]
     found = documents.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
         windows, f"id {kind}, start int, words int, print long, shingles array<long>")
-    width = 64 // BLOCKS
-    blocks = F.posexplode(F.array(*[F.shiftrightunsigned("print", block * width).bitwiseAND((1 << width) - 1)
-                                    for block in range(BLOCKS)])).alias("block", "bits")
+    edges = [64 * block // BLOCKS for block in range(BLOCKS + 1)]
+    blocks = F.posexplode(F.array(*[F.shiftrightunsigned("print", low).bitwiseAND((1 << high - low) - 1)
+                                    for low, high in zip(edges, edges[1:])])).alias("block", "bits")
     owned = items.select("item", "words", "print", F.explode(F.array_distinct("shingles")).alias("shingle"))
     weights = owned.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     index = stored(owned.join(weights, "shingle").groupBy("item", "words", "print").agg(
