@@ -149,11 +149,10 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Find links between different texts that share at least ``least`` of their k-mers in order.
+def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, least: float = 0.8) -> DataFrame:
+    """Link different texts that share at least ``least`` of their k-mers in order.
 
-    Returns the links (``a``, ``b``: hashes of texts) and the labels of linked texts (``key``,
-    ``label``). Texts are candidates if one of their sketches agrees. In each group of candidates
+    Returns the labels of linked texts (``key``: hash of the text, ``label``). Texts are candidates if one of their sketches agrees. In each group of candidates
     all texts are compared with the smallest key, which is the same in most sketches of one large
     group of copies, and then with up to ``PARTNERS`` texts of other labels. That joins most similar
     texts; at last all candidates that still have different labels are compared.
@@ -210,33 +209,29 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
                        .mapInArrow(align, "a long, b long"), "near-found")
         links = found if links is None else links.union(found)
         grouped = labelled(components(links))
-    links = links.union(stored(remaining_links(grouped, kmers, least), "near-found"))
-    return links, components(links)
+    return components(links.union(stored(remaining_links(grouped, kmers, least), "near-found")))
 
 
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5,
                     least: float = 0.8) -> DataFrame:
-    """Return one row per input row: ``id``, ``class_id`` (the smallest id of its class), ``class_size``
-    and ``n_links`` (verified links of its text to other texts).
+    """Return one row per input row: ``id``, ``class_id`` (the smallest id of its class) and
+    ``class_size``.
 
     Rows with equal texts, null and empty ones included, are one class with all texts linked to them.
     A text of fewer than ``words`` words is one k-mer. Null and repeated ids are kept; a class without
     any id has a null ``class_id``. Other columns are not read.
     """
-    links, labels = similar_texts(documents, text, words, least)
-    degree = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count("*").alias("n_links"))
-    classes = stored(labels.join(degree, "key", "left"), "near-classes")
+    labels = similar_texts(documents, text, words, least)
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = documents.select(F.col(id).alias("id"), F.xxhash64(value).alias("key")).join(classes, "key", "left").withColumn(
+    rows = documents.select(F.col(id).alias("id"), F.xxhash64(value).alias("key")).join(labels, "key", "left").withColumn(
         "label", F.coalesce("label", "key"))
     sizes = stored(rows.groupBy("label").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")), "near-sizes")
-    return rows.join(sizes, "label").select(
-        F.col("id").alias(id), "class_id", "class_size", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return rows.join(sizes, "label").select(F.col("id").alias(id), "class_id", "class_size")
 
 
 def keep_one(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each class of near duplicates, the one with the smallest id (nulls last)."""
-    _, labels = similar_texts(documents, text)
+    labels = similar_texts(documents, text)
     columns = documents.columns
     rows = documents.select(F.struct(*columns).alias("row"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("key"))
     rows = rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
