@@ -24,6 +24,7 @@ from ledgerlake.llm import repeats
 from ledgerlake.llm.rolling import U64, RangeHash, byte_hash, mix
 
 ANCHOR_BYTES, BLOCK = 64, 16
+SLICE_BYTES = 400_000   # every byte is a token with several 8-byte values
 
 
 def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[RangeHash, np.ndarray]:
@@ -89,7 +90,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, id: str = "do
         raise ValueError(f"length must be at least {ANCHOR_BYTES + BLOCK}")
     texts = repeats.keyed_texts(documents, text)
     context = texts.sparkSession.sparkContext
-    common = context.broadcast(repeats.repeated_anchors(texts, _bytes, length, ANCHOR_BYTES))
+    common = context.broadcast(repeats.repeated_anchors(texts, _bytes, length, ANCHOR_BYTES, SLICE_BYTES))
 
     def blocks(slices: Iterator[repeats.Windows]) -> pa.RecordBatch:
         parts = [(*[np.empty(0, np.uint64)] * 3, np.empty(0, np.int64))]
@@ -106,7 +107,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, id: str = "do
                  | (F.min("start").over(same) != F.max("start").over(same)))
     blocks = repeats.stored(
         repeats.scan(texts, _bytes, length, ANCHOR_BYTES, blocks,
-                     "core long, union long, key long, start int, known boolean, mixed boolean")
+                     "core long, union long, key long, start int, known boolean, mixed boolean", SLICE_BYTES)
         .withColumns({"differs": differs, "elsewhere": elsewhere}).where("differs or elsewhere")
         .select("core", "key", "start", "differs"), "repeated-blocks")
     open_cores = context.broadcast(repeats.BitTable.of(blocks.where("differs").select(F.col("core").alias("hash"))))
@@ -122,7 +123,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, id: str = "do
         hashes, keys, starts = map(np.concatenate, zip(*parts))
         return repeats.announce(hashes, keys, starts, np.ones(len(starts), np.int64))
 
-    single = repeats.repeated(repeats.scan(texts, _bytes, length, ANCHOR_BYTES, suffixes, repeats.PLACES))
+    single = repeats.repeated(repeats.scan(texts, _bytes, length, ANCHOR_BYTES, suffixes, repeats.PLACES, SLICE_BYTES))
     whole = blocks.where("not differs").select("key", "start", F.lit(BLOCK).alias("count"))
     marked = repeats.with_repeats(documents, id, text, single.unionByName(whole), "repeated-bytes")
 

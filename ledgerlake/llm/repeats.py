@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.rolling import U64, RangeHash, anchors, mix, split_runs, text_slices, window_starts
+from ledgerlake.llm.rolling import SLICE_BYTES, U64, RangeHash, anchors, mix, split_runs, text_slices, window_starts
 from ledgerlake.session import new_work_dir
 
 PLACES = "hash long, key long, start int, count int, known boolean"
@@ -71,6 +71,7 @@ class BitTable:
             empty = bytes(1 << (self.PAGE_BITS - 3))
             self._bits = np.frombuffer(b"".join(
                 self._pages.get(i, empty) for i in range(1 << self.PAGES_BITS)), dtype=np.uint8)
+            self._pages = {}   # a worker keeps one copy
         bit = (hashes >> U64(64 - self.PAGES_BITS - self.PAGE_BITS)).astype(np.int64)
         return (self._bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
@@ -113,8 +114,11 @@ Tokens = Callable[[np.ndarray, np.ndarray], tuple[RangeHash, np.ndarray]]
 
 
 def scan(texts: DataFrame, tokens: Tokens, length: int, anchor_length: int,
-         rows: Callable[[Iterator[Windows]], pa.RecordBatch], schema: str) -> DataFrame:
-    """Run ``rows`` over the windows of each Arrow batch; a text met twice in a batch counts once."""
+         rows: Callable[[Iterator[Windows]], pa.RecordBatch], schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Run ``rows`` over the windows of each Arrow batch; a text met twice in a batch counts once.
+
+    Memory follows the tokens of a slice, so a search with many tokens a byte takes smaller slices.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +129,7 @@ def scan(texts: DataFrame, tokens: Tokens, length: int, anchor_length: int,
                 batch, keys = batch.take(pa.array(once)), keys[once]
 
             def slices(column=batch.column("text"), keys=keys) -> Iterator[Windows]:
-                for first, data, offsets in text_slices(column):
+                for first, data, offsets in text_slices(column, slice_bytes):
                     codes, bounds = tokens(data, offsets)
                     if len(bounds) > 1 and int(bounds[-1]) >= length:
                         yield Windows(codes, bounds, keys[first:first + len(bounds) - 1], length, anchor_length)
@@ -135,7 +139,7 @@ def scan(texts: DataFrame, tokens: Tokens, length: int, anchor_length: int,
     return texts.mapInArrow(run, schema)
 
 
-def repeated_anchors(texts: DataFrame, tokens: Tokens, length: int, anchor_length: int) -> BitTable:
+def repeated_anchors(texts: DataFrame, tokens: Tokens, length: int, anchor_length: int, slice_bytes: int = SLICE_BYTES) -> BitTable:
     """The anchors that occur at two places or more."""
 
     def rows(slices: Iterator[Windows]) -> pa.RecordBatch:
@@ -147,7 +151,7 @@ def repeated_anchors(texts: DataFrame, tokens: Tokens, length: int, anchor_lengt
         return pa.record_batch({"hash": np.concatenate(found).view(np.int64),
                                 "place": np.concatenate(place).astype(np.int32)})
 
-    counted = scan(texts, tokens, length, anchor_length, rows, "hash long, place int").groupBy("hash").agg(
+    counted = scan(texts, tokens, length, anchor_length, rows, "hash long, place int", slice_bytes).groupBy("hash").agg(
         F.min("place").alias("low"), F.max("place").alias("high"))
     return BitTable.of(counted.where("low != high"))
 
