@@ -67,29 +67,67 @@ def _pdf_string(raw: bytes) -> str:
     return out.decode("cp1252", errors="replace")
 
 
-_TEXT_OP = re.compile(rb"\((?:\\.|[^\\)])*\)\s*(?:Tj|'|\")|\[(?:[^\]]*)\]\s*TJ|T\*|Td|TD|ET", re.S)
-_STR = re.compile(rb"\(((?:\\.|[^\\)])*)\)", re.S)
+# What matters in a content stream: strings in parentheses or as hex digits, operators that show them,
+# and operators that end a line.
+_TOKEN = re.compile(rb"(?P<open>\()|<(?P<hex>[0-9A-Fa-f\s]*)>|(?<![A-Za-z/])(?:(?P<show>Tj|TJ|'|\")|(?P<line>T\*|Td|TD|ET))(?![A-Za-z])")
+_PARENTHESIS = re.compile(rb"\\.|[()]", re.S)
+
+
+def _string_end(data: bytes, start: int) -> int:
+    """Position of the parenthesis that closes the string whose text begins at ``start``."""
+    depth = 1
+    for m in _PARENTHESIS.finditer(data, start):
+        depth += {b"(": 1, b")": -1}.get(m.group(0), 0)
+        if not depth:
+            return m.start()
+    return len(data)
+
+
+def _hex_string(digits: bytes) -> str:
+    digits = b"".join(digits.split())
+    raw = bytes.fromhex((digits + b"0" * (len(digits) % 2)).decode("ascii"))
+    two_byte = len(raw) > 1 and len(raw) % 2 == 0 and not any(raw[::2])
+    return raw.decode("utf-16-be" if two_byte else "cp1252", errors="replace")
 
 
 def _pdf_lines(content: bytes) -> list[str]:
-    lines, current = [], []
-    for m in _TEXT_OP.finditer(content):
-        tok = m.group(0)
-        if tok in (b"T*", b"ET") or tok.endswith((b"Td", b"TD")):
-            if current:
+    lines, current, strings, at = [], [], [], 0
+    while m := _TOKEN.search(content, at):
+        at = m.end()
+        if m.lastgroup == "open":
+            end = _string_end(content, at)
+            strings.append(_pdf_string(content[at:end]))
+            at = end + 1
+        elif m.lastgroup == "hex":
+            strings.append(_hex_string(m.group("hex")))
+        else:
+            if current and m.group(0) not in (b"Tj", b"TJ"):
                 lines.append("".join(current))
                 current = []
-            continue
-        parts = [_pdf_string(s) for s in _STR.findall(tok)]
-        if tok.endswith((b"'", b'"')) and current:
-            lines.append("".join(current))
-            current = []
-        current.append("".join(parts))
+            if m.lastgroup == "show":
+                current += strings
+            strings = []
     if current:
         lines.append("".join(current))
     return lines
 
 
+def _page_ids(objects: dict[int, bytes], node: int, seen: set[int]) -> list[int]:
+    """The pages below a node of the page tree, in order; a node met before is left out."""
+    pages, waiting = [], [node]
+    while waiting:
+        node = waiting.pop()
+        kids = re.search(rb"/Kids\s*\[(.*?)\]", objects.get(node, b""), re.S)
+        if node in seen:
+            continue
+        seen.add(node)
+        if kids:
+            waiting += [int(x) for x in reversed(_REF.findall(kids.group(1)))]
+        else:
+            pages.append(node)
+    return pages
+
+
 def decode_pdf(data: bytes, max_decompressed: int | None = None):
     if not data.startswith(b"%PDF"):
         raise DecodeError("corrupt file: not a PDF")
@@ -98,11 +136,11 @@ def decode_pdf(data: bytes, max_decompressed: int | None = None):
     if re.search(rb"/Encrypt\b", data):
         raise DecodeError("encrypted document")
     objects = {int(m.group(1)): m.group(3) for m in _OBJ.finditer(data)}
-    pages_obj = next((body for body in objects.values() if re.search(rb"/Type\s*/Pages\b", body)), None)
-    if pages_obj is None:
+    trees = [n for n, body in objects.items() if re.search(rb"/Type\s*/Pages\b", body)]
+    if not trees:
         raise DecodeError("corrupt file: no page tree")
-    kids = re.search(rb"/Kids\s*\[(.*?)\]", pages_obj, re.S)
-    page_ids = [int(x) for x in _REF.findall(kids.group(1))] if kids else []
+    root = next((n for n in trees if b"/Parent" not in objects[n]), trees[0])
+    page_ids = _page_ids(objects, root, set())
     total = 0
     elements = []
     for page_no, pid in enumerate(page_ids, start=1):
@@ -226,6 +264,8 @@ def decode(extension: str, data: bytes | None, decoders=None,
             pages, elements = fn(data, max_decompressed)
         else:
             pages, elements = fn(data)
+        if not elements:
+            raise DecodeError("no text found")
         return pages, elements, None
     except DecodeError as exc:
         return None, [], str(exc)

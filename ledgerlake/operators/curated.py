@@ -9,6 +9,8 @@ GOLD_LINE_COLUMNS = ("document_id", "document_type", "business_document_number",
                      "description", "quantity", "unit_price", "line_amount", "currency",
                      "line_validation_status")
 
+HOT_SHARE = 1000
+
 
 def valid_documents(documents: DataFrame) -> DataFrame:
     """Headers whose status is exactly VALID, with all their columns."""
@@ -48,13 +50,22 @@ def valid_document_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
 
     Each line appears once per VALID header row with its id, so n copies of a
     valid document with L lines give n x n x L rows. Rather than joining the
-    two many-to-many sides (which puts every copy of a hot id in one task),
-    the VALID side is first counted per id; the join is then many-to-one, and
-    each line is repeated by its count in a narrow step after the join.
+    two many-to-many sides, the VALID side is first counted per id; the join is
+    then many-to-one, and each line is repeated by its count in a narrow step.
+
+    Ids that hold more than one in ``HOT_SHARE`` of the VALID rows are joined where the
+    lines are, so no task needs all lines of one id. There are fewer than
+    ``HOT_SHARE`` of them, whatever the size of the tables.
     """
     counts = (valid_documents(documents).groupBy("document_id")
               .agg(F.count(F.lit(1)).alias("valid_header_rows")))
-    joined = lines.join(counts, "document_id", "inner")
+    total = counts.agg(F.sum("valid_header_rows").alias("all_rows"))
+    hot = (counts.join(F.broadcast(total), F.col("valid_header_rows") * HOT_SHARE > F.col("all_rows"))
+           .select("document_id", F.col("valid_header_rows").alias("hot_rows")))
+    lines = lines.join(F.broadcast(hot), "document_id", "left")
+    spread = lines.where(F.col("hot_rows").isNotNull()).withColumnRenamed("hot_rows", "valid_header_rows")
+    shuffled = lines.where(F.col("hot_rows").isNull()).drop("hot_rows").join(counts, "document_id")
+    joined = spread.unionByName(shuffled)
     repeated = joined.withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("valid_header_rows").cast("int"))))
     return repeated.select(*GOLD_LINE_COLUMNS)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.functions.rules import first_match
-from ledgerlake.functions.values import (header_path, iso_date, money, parse_payload,
+from ledgerlake.functions.values import (PLAIN_DECIMAL, header_path, iso_date, money, parse_payload,
                                          read_number, read_text)
-from ledgerlake.schema import (AMOUNT_FIELDS, DATE_FIELDS, DOCUMENT_TYPES, IDENTIFIER_FIELDS,
+from ledgerlake.schema import (AMOUNT_FIELDS, DATE_FIELDS, DOCUMENT_TYPES, HEADER_FIELDS, IDENTIFIER_FIELDS,
                                LINE_ITEMS, ExtractionSchema, default_schema)
 
 DEFAULT_TOLERANCE = 0.02
@@ -150,12 +150,9 @@ def validate_documents(df: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> D
     return df.withColumn("validation_status", document_status(tolerance))
 
 
-def normalized_headers(extracted: DataFrame, schema: ExtractionSchema | None = None,
-                       tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """All header steps, keeping every intermediate column."""
-    df = as_payload(extracted)
-    df = flatten_fields(df, schema)
-    df = normalize_text(df)
+def derive_headers(fields: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """All steps after :func:`flatten_fields`, keeping every intermediate column."""
+    df = normalize_text(fields)
     df = parse_dates(df)
     df = type_amounts(df)
     df = resolve_document_number(df)
@@ -164,11 +161,40 @@ def normalized_headers(extracted: DataFrame, schema: ExtractionSchema | None = N
     return validate_documents(df, tolerance)
 
 
+def correct_fields(fields: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Lay reviewed values over flattened fields, before they are normalized and validated.
+
+    ``corrections`` has one row per ``document_id`` with ``corrected``, a map from field to value as
+    text; a null value empties the field. The payload keeps what was extracted.
+    """
+    df = fields.join(corrections.select("document_id", "corrected"), "document_id", "left")
+    corrected = F.col("corrected")
+    columns = {}
+    for name, type_word in HEADER_FIELDS:
+        value = F.try_element_at(corrected, F.lit(name))
+        if type_word == "number":
+            value = F.when(value.rlike(PLAIN_DECIMAL), value.try_cast("decimal(38,18)"))
+        columns[name] = F.when(F.map_contains_key(corrected, name), value).otherwise(F.col(name))
+    return df.withColumns(columns)
+
+
+def normalized_headers(extracted: DataFrame, schema: ExtractionSchema | None = None,
+                       tolerance: float = DEFAULT_TOLERANCE, corrections: DataFrame | None = None) -> DataFrame:
+    """All header steps, keeping every intermediate column."""
+    df = flatten_fields(as_payload(extracted), schema)
+    if corrections is not None:
+        df = correct_fields(df, corrections)
+    return derive_headers(df, tolerance)
+
+
 def build_documents(extracted: DataFrame, schema: ExtractionSchema | None = None,
                     tolerance: float = DEFAULT_TOLERANCE,
-                    processed_at: Column | None = None) -> DataFrame:
-    """``silver_documents``: one row per extraction row, valid or not."""
-    df = normalized_headers(extracted, schema, tolerance)
+                    processed_at: Column | None = None, corrections: DataFrame | None = None) -> DataFrame:
+    """``silver_documents``: one row per extraction row, valid or not.
+
+    ``corrections`` are reviewed values that replace extracted ones (see :func:`correct_fields`).
+    """
+    df = normalized_headers(extracted, schema, tolerance, corrections)
     df = df.withColumn("processed_at", processed_at if processed_at is not None
                        else F.current_timestamp())
     return df.select(*SILVER_DOCUMENT_COLUMNS)

@@ -47,3 +47,14 @@ def label_coverage(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
     return joined.groupBy(label.alias("label"), "parse_ok").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(F.col("has_elements"), 1)).alias("with_elements"))
+
+
+def corrections(reviews: DataFrame, fields: list[str]) -> DataFrame:
+    """The values that reviewers settled on: one row per document with a map from field to value.
+
+    The latest review of a field counts (ties: smallest value, NULL last); reviews of other fields
+    than ``fields`` are ignored.
+    """
+    latest = latest_field_values(reviews.where(F.col("field_name").isin(*fields)))
+    return latest.groupBy("document_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("field_name", "latest_value"))).alias("corrected"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import curated, headers, lines, quality, reconcile, spend
+from ledgerlake.operators import curated, headers, items, lines, quality, reconcile, spend
 from ledgerlake.plans import documents as D
+from ledgerlake.session import materialized
 
 AS_OF = "2025-01-31"
 SPEND_CUTOFF = "2024-10-01 00:00:00+00:00"
@@ -135,3 +136,13 @@ def invoice_price_variance(spark: SparkSession, folder: str) -> DataFrame:
     valid = curated.valid_documents(docs)
     rec = reconcile.reconcile(curated.invoices(valid), curated.purchase_orders(valid))
     return reconcile.invoice_price_variance(rec, lines.build_lines(docs))
+
+
+def po_consumption_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    return items.po_consumption_by_item(items.itemized_documents(D.extractions(spark, folder)))
+
+
+def suggest_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """An order for each invoice that matches none by number, by the items they share."""
+    documents = materialized(items.itemized_documents(D.extractions(spark, folder)), "itemized-documents")
+    return items.suggest_purchase_orders(documents)

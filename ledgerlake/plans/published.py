@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import curated, quality, reconcile, spend
+from ledgerlake.operators import quality
 from ledgerlake.operators.intake import unsupported_files
-from ledgerlake.plans.jobs import GOLD_COMMENTS, build_silver_tables
+from ledgerlake.plans.jobs import INPUTS, build_silver_tables, rebuild_table
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import read_table
 from ledgerlake.store import TableStore
@@ -34,41 +34,18 @@ def silver_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_store(spark, folder, "silver-lines").read(SILVER_LINES)
 
 
-GOLD_INPUTS = {
-    "gold_documents": (),
-    "gold_document_lines": (),
-    "gold_invoices": ("gold_documents",),
-    "gold_purchase_orders": ("gold_documents",),
-    "gold_receipts": ("gold_documents",),
-    "gold_vendor_spend": ("gold_documents",),
-    "gold_invoice_po_reconciliation": ("gold_invoices", "gold_purchase_orders"),
-}
-
-
-def write_gold(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
-    """Replace one gold table (and the gold tables it reads, first) from the store's silver."""
-    for dep in GOLD_INPUTS[name]:
-        if not store.has(dep):
-            write_gold(spark, store, dep)
-    docs = store.read(SILVER_DOCUMENTS)
-    builders = {
-        "gold_documents": lambda: curated.valid_documents(docs),
-        "gold_document_lines": lambda: curated.valid_document_lines(store.read(SILVER_LINES), docs),
-        "gold_invoices": lambda: curated.invoices(store.read("gold_documents")),
-        "gold_purchase_orders": lambda: curated.purchase_orders(store.read("gold_documents")),
-        "gold_receipts": lambda: curated.receipts(store.read("gold_documents")),
-        "gold_vendor_spend": lambda: spend.vendor_spend(store.read("gold_documents")),
-        "gold_invoice_po_reconciliation": lambda: reconcile.reconcile(
-            store.read("gold_invoices"), store.read("gold_purchase_orders")),
-    }
-    store.replace(builders[name](), name, GOLD_COMMENTS[name], "gold")
-    return store.read(name)
+def write_gold(store: TableStore, name: str) -> DataFrame:
+    """Replace one gold table, after the gold tables it reads if the store lacks them."""
+    for table in INPUTS[name]:
+        if not store.has(table):
+            write_gold(store, table)
+    return rebuild_table(store, name)
 
 
 def gold_table(name: str):
     def build(spark: SparkSession, folder: str) -> DataFrame:
         store = _silver_store(spark, folder, name, with_lines=name == "gold_document_lines")
-        return write_gold(spark, store, name)
+        return write_gold(store, name)
     build.__name__ = name
     build.__doc__ = f"Publish ``{name}`` from silver built out of the folder's extractions."
     return build

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC for month and day boundaries, adaptive
 # execution for skewed keys (a single vendor or placeholder PO number can hold
@@ -70,10 +70,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/ledgerlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Write a result that several later steps read to the shared folder, and read it back."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.sources.files import MAX_FILE_AGE
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -27,11 +29,11 @@ def read_increment(spark: SparkSession, path: str, schema=None,
 
     ``path`` is a table folder, or a single Parquet file: a file is streamed
     through its folder with a glob filter on its name (a stream source must be
-    a folder). Each micro-batch takes only files not seen before.
+    a folder). Each micro-batch takes only files not seen before, however old they are.
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet") and _is_file(spark, path):

@@ -93,9 +93,12 @@ class TableStore:
         versions = self._versions(name)
         return (versions[-1] + 1) if versions else 1
 
-    def commit(self, name: str, version: int, comment: str = "", quality: str = "") -> None:
+    def commit(self, name: str, version: int, comment: str = "", quality: str = "",
+               built_from: dict | None = None) -> None:
+        """``built_from`` names the contents of the tables that this version was computed from."""
         path = self.version_path(name, version)
-        self._write_text(f"{path}/{PROPERTIES}", json.dumps({"comment": comment, "quality": quality}))
+        self._write_text(f"{path}/{PROPERTIES}", json.dumps(
+            {"comment": comment, "quality": quality, "built_from": built_from}))
         self._write_text(f"{path}/{MARKER}", "")
 
     def properties(self, name: str) -> dict:
@@ -104,14 +107,21 @@ class TableStore:
             return {}
         return json.loads(self._read_text(f"{self.version_path(name, version)}/{PROPERTIES}"))
 
-    # -- work left over between runs ------------------------------------------
-    def set_due(self, job: str, due: bool) -> None:
-        """Remember, also after a crash, whether a job still has to run."""
-        self._write_text(f"{self.state_path(job)}/due", "yes" if due else "no")
-
-    def is_due(self, job: str) -> bool:
-        path = f"{self.state_path(job)}/due"
-        return self.exists(path) and self._read_text(path) == "yes"
+    def contents(self, name: str) -> str | None:
+        """Names what a table holds now: its version and the last batch appended to that."""
+        version = self.current_version(name)
+        if version is None:
+            return None
+        path = self.version_path(name, version)
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
+        appended = sorted((int(n.partition("=")[2]) for n in names if n.startswith("epoch=")), reverse=True)
+        # A batch whose write broke off is not counted.
+        whole = next((n for n in appended if self.exists(f"{path}/epoch={n}/_SUCCESS")), None)
+        batches = appended if whole is None else [whole]
+        if "_spark_metadata" in names:   # the log of the streaming file sink
+            log = self._fs.listStatus(self._Path(f"{path}/_spark_metadata"))
+            batches += [int(n) for n in (s.getPath().getName().partition(".")[0] for s in log) if n.isdigit()]
+        return f"{version}:{max(batches, default='')}"
 
     # -- reads and writes ---------------------------------------------------
     def has(self, name: str) -> bool:
@@ -127,11 +137,16 @@ class TableStore:
         return df.drop("epoch") if "epoch" in df.columns else df
 
     def replace(self, df: DataFrame, name: str, comment: str = "", quality: str = "",
-                version: int | None = None) -> int:
-        """Write ``df`` as a new version and switch readers to it; returns the version."""
+                version: int | None = None, built_from: dict | None = None,
+                batch: int | None = None) -> int:
+        """Write ``df`` as a new version and switch readers to it; returns the version.
+
+        With ``batch`` the rows are written as that batch, so that later batches can be appended.
+        """
         version = version if version is not None else self.next_version(name)
-        df.write.mode("overwrite").parquet(self.version_path(name, version))
-        self.commit(name, version, comment, quality)
+        path = self.version_path(name, version)
+        df.write.mode("overwrite").parquet(path if batch is None else f"{path}/epoch={batch}")
+        self.commit(name, version, comment, quality, built_from)
         return version
 
     def register_view(self, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
+REBUILT = -1  # batch number of the rows that a rebuild wrote
 
 
 def run_batches(stream: DataFrame, checkpoint: str,

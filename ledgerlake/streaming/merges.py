@@ -164,7 +164,8 @@ BRONZE_COMMENT = "Supported files as they arrived, one row per path, with their
 
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, store: TableStore,
-                     name: str = BRONZE, paths_unique_per_batch: bool = False) -> DataFrame:
+                     name: str = BRONZE, paths_unique_per_batch: bool = False,
+                     dedupe: bool = False) -> DataFrame:
     """Append newly arrived supported files to ``bronze_documents``, once per path.
 
     ``files`` is a stream of (path, modificationTime, length, content) rows,
@@ -173,7 +174,11 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, store: TableStore,
     adds nothing; within a batch the earliest row of a path wins. That
     within-batch step shuffles the rows with their bytes; a folder stream
     already delivers each path once, so pass ``paths_unique_per_batch=True``
-    for it and the bytes never leave their scan task until the write.
+    for it and the bytes never leave their scan task until the write. With
+    ``dedupe`` a content already ingested under another path is ignored too.
+
+    This is the only writer of the table: the end-to-end job calls it as well,
+    so intake-only and full runs may follow each other in any order.
     """
     version = store.current_version(name) or store.next_version(name)
     root = store.version_path(name, version)
@@ -184,14 +189,19 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, store: TableStore,
             w = Window.partitionBy("source_file_path").orderBy("source_modified_at", "document_id")
             first = first.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
         if store.exists(f"{root}/_COMMITTED"):
-            seen = read_epochs(spark, root, epoch - 1).select("source_file_path")
-            first = first.join(seen, "source_file_path", "left_anti")
+            seen = read_epochs(spark, root, epoch - 1)
+            first = first.join(seen.select("source_file_path"), "source_file_path", "left_anti")
+            if dedupe:
+                first = first.join(seen.select("document_id").distinct(), "document_id", "left_anti")
+        if dedupe:
+            w = Window.partitionBy("document_id").orderBy("source_modified_at", "source_file_path")
+            first = first.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
         write_epoch(first.select(*intake.BRONZE_COLUMNS), root, epoch)
         if not store.exists(f"{root}/_COMMITTED"):
             store.commit(name, version, BRONZE_COMMENT, "bronze")
 
     run_batches(files, store.checkpoint_path(name, version), step)
-    return store.read(name).drop("epoch")
+    return store.read(name) if store.has(name) else spark.createDataFrame([], "source_file_path string")
 
 
 DEDUPED = "bronze_documents_deduplicated"

@@ -19,6 +19,7 @@ EXACT = [
     "late_arriving_documents", "spend_changes_since", "stage_latency_stats",
     "document_status_summary", "line_status_summary", "quarantine_invalid_documents",
     "item_spend_summary", "heavy_hitter_vendors", "invoice_price_variance",
+    "po_consumption_by_item", "suggest_purchase_orders",
 ]
 
 
