@@ -192,3 +192,31 @@ def test_stamp_stage_uses_given_clock(spark):
     assert stamp_stage(df, "parsed_at", clock).first().parsed_at == dt.datetime(2024, 5, 1)
     with pytest.raises(ValueError):
         stamp_stage(df, "loaded_at")
+
+
+def test_pdf_strings_and_page_trees():
+    """Hex strings, inner parentheses and a page tree with inner nodes; pages stay in order."""
+    def stream(ops):
+        return b"<< /Length %d >>\nstream\n" % len(ops) + ops + b"\nendstream"
+    objs = [b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [3 0 R 5 0 R] >>",
+            b"<< /Type /Pages /Parent 2 0 R /Kids [4 0 R] >>", b"<< /Type /Page /Parent 3 0 R /Contents 6 0 R >>",
+            b"<< /Type /Page /Parent 2 0 R /Contents 7 0 R >>",
+            stream(b"BT (Total \\(net\\) of (all)) Tj T* <546f 74616c> Tj T* [<0041> -20 (b)] TJ ET"), stream(b"BT /F1 9 Tf (second) Tj ET")]
+    body = b"".join(b"%d 0 obj\n" % i + o + b"\nendobj\n" for i, o in enumerate(objs, 1))
+    pages, elements, error = decode("pdf", b"%PDF-1.4\n" + body + b"%%EOF")
+    assert (pages, error) == (2, None)
+    assert [(p, t) for p, _, t in elements] == [(1, "Total (net) of (all)"), (1, "Total"), (1, "Ab"), (2, "second")]
+
+
+def test_a_file_without_text_has_an_error():
+    assert decode("pdf", pdf_bytes([]))[2] == "no text found"
+    assert decode("docx", docx_bytes([], [], []))[2] == "no text found"
+
+
+def test_digit_runs_of_any_length_are_masked(spark):
+    from ledgerlake.functions.masking import mask_card_numbers
+    texts = ["9" * 1_000_000, "Card 4111 1111-1111 1111, ok", "123456789012", "no digits", "", None, "1 - " * 13 + "x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    once = df.select(mask_card_numbers(F.col("t")).alias("t"))
+    assert [r.t for r in once.collect()] == ["****9999", "Card ****1111, ok", "123456789012", "no digits", "", None, "****1111 - x"]
+    assert once.select(mask_card_numbers(F.col("t"))).collect() == once.collect()
