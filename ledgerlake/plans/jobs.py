@@ -6,6 +6,7 @@ contents it was built from, so a run can tell which tables are out of date, also
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +149,41 @@ def apply_reviewed_corrections(store: TableStore, review_table: DataFrame, schem
     return store.read(SILVER_DOCUMENTS).join(counts, "document_id", "left").na.fill(0, ["reviewed_fields"])
 
 
+def apply_retention(store: TableStore, cutoff: dt.datetime, tolerance: float = headers.DEFAULT_TOLERANCE) -> tuple[DataFrame, list[str]]:
+    """Delete documents ingested before ``cutoff`` (a time with a zone) from every table that holds their data.
+
+    A later copy of the same document stays. The stored parse and extraction stages lose their expired
+    rows, and all tables computed from them are rebuilt, so an invoice whose only order expired becomes
+    PO_NOT_FOUND. The cutoff is stored: later runs and backfills leave such documents out.
+    ``bronze_documents`` keeps the received files, by which runs know what they have seen.
+
+    Returns ``table_name``, ``rows_before`` and ``rows_after``, and the folders of older versions that
+    still hold expired rows. Those written in this run are deleted here; no others are touched. A second
+    run with the same cutoff rewrites nothing.
+    """
+    store.set_cutoff(int(cutoff.timestamp() * 1_000_000))
+    stages = [name for name in (PARSED, EXTRACTED) if store.has(name)]
+    names = [*stages, *INPUTS]
+    before = {name: store.read(name).count() for name in names if store.has(name)}
+    for name in stages:
+        kept = store.unexpired(store.read(name))
+        if kept.count() < before[name]:
+            properties = store.properties(name)
+            store.replace(kept, name, properties["comment"], properties["quality"],
+                          built_from=properties.get("built_from"), batch=REBUILT)
+    if store.has(CORRECTIONS):
+        values = store.read(CORRECTIONS)
+        kept = values.join(store.read(EXTRACTED).select("document_id"), "document_id", "left_semi")
+        if kept.count() < values.count():
+            store.replace(kept, CORRECTIONS, "Reviewed values by document.", "silver")
+    for name in INPUTS:
+        if is_stale(store, name):
+            rebuild_table(store, name, tolerance)
+    rows = [(name, before.get(name, 0), store.read(name).count()) for name in names]
+    left = [folder for name in (*names, CORRECTIONS) for folder in store.drop_old_versions(name)]
+    return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint"), left
+
+
 def build_silver_tables(spark: SparkSession, extracted: DataFrame, store: TableStore,
                         tolerance: float = headers.DEFAULT_TOLERANCE, with_lines: bool = True) -> None:
     """Batch build of the silver tables into the store (lines only when asked for)."""
@@ -181,6 +217,16 @@ def corrected_from_parsed(spark: SparkSession, folder: str) -> DataFrame:
         "currency", "seller_name", "total_amount", "calculated_total", "total_variance", "validation_status", "reviewed_fields")
 
 
+def retention_from_extractions(spark: SparkSession, folder: str,
+                               cutoff: dt.datetime = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """All tables built from ``folder``'s extractions, then rid of documents ingested before ``cutoff``."""
+    store = TableStore(spark, new_work_dir(spark, "retention"))
+    store.replace(read_table(spark, folder, "doc_extractions"), EXTRACTED, "Stored extractions.", "silver")
+    for name in INPUTS:
+        rebuild_table(store, name)
+    return apply_retention(store, cutoff)[0]
+
+
 def refresh_lines_from_extractions(spark: SparkSession, folder: str) -> DataFrame:
     """All derived tables built from ``folder``'s extractions, then only the silver lines again, under a
     wider tolerance."""

@@ -18,9 +18,12 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
 PROPERTIES = "_PROPERTIES.json"
+BUCKETS = "_BUCKETS-"
 
 
 class TableStore:
@@ -30,6 +33,7 @@ class TableStore:
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: set[tuple[str, int]] = set()   # versions that this object wrote in full
 
     # -- layout -------------------------------------------------------------
     def table_root(self, name: str) -> str:
@@ -123,6 +127,36 @@ class TableStore:
             batches += [int(n) for n in (s.getPath().getName().partition(".")[0] for s in log) if n.isdigit()]
         return f"{version}:{max(batches, default='')}"
 
+    def drop_old_versions(self, name: str) -> list[str]:
+        """Delete all versions but the current one that this object has written itself.
+
+        Returns the folders of older versions that others wrote; their owner has to delete them.
+        """
+        left = []
+        for version in self._versions(name):
+            if version == self.current_version(name):
+                continue
+            if (name, version) in self._written:
+                self._fs.delete(self._Path(self.version_path(name, version)), True)
+                self._written.discard((name, version))
+            else:
+                left.append(self.version_path(name, version))
+        return left
+
+    # -- settings that later runs keep to --------------------------------------
+    def set_cutoff(self, micros: int) -> None:
+        """Documents ingested before this time (microseconds since 1970) are not stored any more."""
+        self._write_text(f"{self.state_path('retention')}/cutoff", str(max(micros, self.cutoff() or micros)))
+
+    def cutoff(self) -> int | None:
+        path = f"{self.state_path('retention')}/cutoff"
+        return int(self._read_text(path)) if self.exists(path) else None
+
+    def unexpired(self, df: DataFrame) -> DataFrame:
+        """Rows whose ``ingested_at`` is not past the retention date, if one is set."""
+        cutoff = self.cutoff()
+        return df if cutoff is None else df.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(cutoff)))
+
     # -- reads and writes ---------------------------------------------------
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -131,6 +165,10 @@ class TableStore:
         version = version if version is not None else self.current_version(name)
         if version is None:
             raise KeyError(f"table {name} has no committed version under {self.root}")
+        if bucketed := self._buckets(self.version_path(name, version)):
+            schema = StructType.fromJson(bucketed["schema"])
+            paths = [f"{self.version_path(name, version)}/epoch={batch}/bucket={bucket}" for bucket, batch in bucketed["batches"].items()]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(self.version_path(name, version))
         # Tables appended batch by batch keep one folder per micro-batch
         # (``epoch=N``); that layout column is not part of the table.
@@ -146,9 +184,36 @@ class TableStore:
         version = version if version is not None else self.next_version(name)
         path = self.version_path(name, version)
         df.write.mode("overwrite").parquet(path if batch is None else f"{path}/epoch={batch}")
+        self._written.add((name, version))
         self.commit(name, version, comment, quality, built_from)
         return version
 
+    def _buckets(self, path: str, before: int | None = None) -> dict | None:
+        """Which batch last wrote each bucket of a table, as of its last batch (``before`` another)."""
+        if not self.exists(path):
+            return None
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
+        batches = [int(n[len(BUCKETS):]) for n in names if n.startswith(BUCKETS)]
+        batches = [n for n in batches if before is None or n < before]
+        return json.loads(self._read_text(f"{path}/{BUCKETS}{max(batches)}")) if batches else None
+
+    def replace_buckets(self, df: DataFrame, touched: list[int], name: str, batch: int,
+                        comment: str = "", quality: str = "") -> None:
+        """Replace only the ``touched`` buckets of a table by the rows of ``df`` (column ``bucket``).
+
+        Readers see a bucket in the state of the last batch that wrote it. A small file that says
+        which batch that is makes the change visible at once; a batch written again overwrites only itself.
+        """
+        path = self.version_path(name, 1)
+        df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/epoch={batch}")
+        held = (self._buckets(path, before=batch) or {"batches": {}})["batches"]
+        held = {bucket: at for bucket, at in held.items() if int(bucket) not in touched}
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{path}/epoch={batch}"))]
+        held |= {n.partition("=")[2]: batch for n in names if n.startswith("bucket=")}
+        self._write_text(f"{path}/{BUCKETS}{batch}", json.dumps({"schema": df.drop("bucket").schema.jsonValue(), "batches": held}))
+        if not self.has(name):
+            self.commit(name, 1, comment, quality)
+
     def register_view(self, name: str) -> DataFrame:
         """Expose the current version to SQL under the table's name."""
         df = self.read(name)

@@ -98,6 +98,7 @@ def _process_ingested(spark: SparkSession, store: TableStore, decoders: dict | N
     rebuilt_documents = f"{roots['silver_documents']}/{EPOCH}={REBUILT}"
 
     def step(batch: DataFrame, epoch: int) -> None:
+        batch = store.unexpired(batch)
         if batch.isEmpty():
             return
 

@@ -1,8 +1,7 @@
 """Stream jobs whose results are updated, not only appended.
 
-Each job keeps its state as per-batch folders and replaces its result table
-once per micro-batch, recomputing only the keys the batch touched (spend
-groups, PO keys or paths) and carrying every other row over unchanged.
+Each job keeps its state in buckets of keys. A micro-batch reads and rewrites only
+the buckets that its rows fall into; all others stay as they are.
 """
 
 from __future__ import annotations
@@ -13,13 +12,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import curated, headers, intake, reconcile, spend
 from ledgerlake.sources.tables import read_increment
 from ledgerlake.store import TableStore
-from ledgerlake.streaming.epochs import (anti_join, read_epochs, run_batches, semi_join,
-                                         write_epoch)
+from ledgerlake.streaming.epochs import hash_bucket, merge_batch, read_epochs, run_batches, write_epoch
 
-
-def _previous(store: TableStore, name: str, epoch: int, empty: DataFrame) -> DataFrame:
-    version = store.current_version(name, before=epoch + 1)
-    return store.read(name, version) if version is not None else empty
+BUCKET_SECONDS = 30 * 86_400
 
 
 # -- monthly vendor spend ---------------------------------------------------
@@ -31,21 +26,17 @@ def stream_vendor_spend(spark: SparkSession, extractions_path: str, store: Table
 
     No watermark: a late document updates its own past month. The state is
     the spend pre-aggregated per (group, document), so distinct document
-    counts stay exact across batches.
+    counts stay exact across batches. Buckets follow the month, as most
+    documents of a batch belong to a few recent months.
     """
-    parts_root = store.state_path(f"{name}/parts")
+    # Seconds since 1970 place a month in the same bucket in any session time zone.
+    bucket = F.coalesce(F.floor(F.unix_seconds("spend_month") / BUCKET_SECONDS), F.lit(0)).cast("int")
 
     def step(batch: DataFrame, epoch: int) -> None:
         parts = spend.spend_parts(curated.valid_documents(headers.build_documents(batch)))
-        write_epoch(parts, parts_root, epoch)
-        fresh = read_epochs(spark, parts_root, epoch)
-        batch_parts = spark.read.parquet(f"{parts_root}/epoch={epoch}")
-        keys = list(spend.SPEND_KEYS)
-        recomputed = spend.spend_from_parts(semi_join(fresh, batch_parts, keys))
-        previous = _previous(store, name, epoch, recomputed.limit(0))
-        result = anti_join(previous, batch_parts, keys).unionByName(recomputed)
-        store.replace(result, name, "Monthly spend per vendor, currency and type.", "gold",
-                      version=epoch + 1)
+        merge_batch(store, name, epoch, {"parts": parts.withColumn("bucket", bucket)},
+                    lambda parts: spend.spend_from_parts(parts).withColumn("bucket", bucket),
+                    "Monthly spend per vendor, currency and type.", "gold")
 
     stream = read_increment(spark, extractions_path, max_files_per_trigger=max_files_per_trigger)
     run_batches(stream, store.checkpoint_path(name, 0), step)
@@ -60,35 +51,19 @@ def stream_reconciliation(spark: SparkSession, extractions_path: str, store: Tab
     """Reconcile invoices and POs that arrive in any order.
 
     Valid invoices and POs seen so far are the state. A batch recomputes the
-    pairs of every PO key it touches, so an invoice first reported as
-    PO_NOT_FOUND gets its matched rows once the PO arrives.
+    pairs of every bucket of PO keys it touches, so an invoice first reported as
+    PO_NOT_FOUND gets its matched rows once the PO arrives. Documents without
+    a PO number are spread by their id.
     """
-    inv_root = store.state_path(f"{name}/invoices")
-    po_root = store.state_path(f"{name}/purchase_orders")
-
     def step(batch: DataFrame, epoch: int) -> None:
         valid = curated.valid_documents(headers.build_documents(batch))
-        write_epoch(curated.invoices(valid), inv_root, epoch)
-        write_epoch(curated.purchase_orders(valid), po_root, epoch)
-        inv_all = read_epochs(spark, inv_root, epoch).withColumn(
-            "k", reconcile.po_key(F.col("purchase_order_number")))
-        po_all = read_epochs(spark, po_root, epoch).withColumn(
-            "k", reconcile.po_key(F.col("purchase_order_number")))
-        inv_new = spark.read.parquet(f"{inv_root}/epoch={epoch}").withColumn(
-            "k", reconcile.po_key(F.col("purchase_order_number")))
-        po_new = spark.read.parquet(f"{po_root}/epoch={epoch}").withColumn(
-            "k", reconcile.po_key(F.col("purchase_order_number")))
-        touched = inv_new.select("k").unionByName(po_new.select("k")).where(F.col("k").isNotNull())
-        recomputed = reconcile.reconcile(semi_join(inv_all, touched, ["k"]).drop("k"),
-                                         semi_join(po_all, touched, ["k"]).drop("k"))
-        unkeyed = reconcile.reconcile(inv_new.where(F.col("k").isNull()).drop("k"),
-                                      po_new.limit(0).drop("k"))
-        previous = _previous(store, name, epoch, recomputed.limit(0))
-        kept = anti_join(previous.withColumn("k", reconcile.po_key(F.col("invoice_po_number"))),
-                         touched, ["k"]).drop("k")
-        result = kept.unionByName(recomputed).unionByName(unkeyed)
-        store.replace(result, name, "Valid invoices paired with the valid POs they cite.", "gold",
-                      version=epoch + 1)
+        bucket = hash_bucket(reconcile.po_key(F.col("purchase_order_number")), F.col("document_id"))
+        parts = {"invoices": curated.invoices(valid).withColumn("bucket", bucket),
+                 "purchase_orders": curated.purchase_orders(valid).withColumn("bucket", bucket)}
+        paired = hash_bucket(reconcile.po_key(F.col("invoice_po_number")), F.col("invoice_document_id"))
+        merge_batch(store, name, epoch, parts,
+                    lambda invoices, orders: reconcile.reconcile(invoices, orders).withColumn("bucket", paired),
+                    "Valid invoices paired with the valid POs they cite.", "gold")
 
     stream = read_increment(spark, extractions_path, max_files_per_trigger=max_files_per_trigger)
     run_batches(stream, store.checkpoint_path(name, 0), step)
@@ -105,22 +80,16 @@ def upsert_documents_by_path(spark: SparkSession, files_path: str, store: TableS
     State: one row per (path, modification time) seen, so version counts stay
     exact when a batch is delivered again.
     """
-    versions_root = store.state_path(f"{name}/versions")
+    bucket = hash_bucket(F.col("source_file_path"))
 
     def step(batch: DataFrame, epoch: int) -> None:
-        meta = intake.bronze_metadata(batch)
-        per_version = meta.groupBy("source_file_path", "source_modified_at").agg(
+        versions = intake.bronze_metadata(batch).groupBy("source_file_path", "source_modified_at").agg(
             F.max(F.struct("document_id", "source_file_name", "file_extension",
                            "file_size_bytes")).alias("v")).select(
             "source_file_path", "source_modified_at", "v.*")
-        write_epoch(per_version, versions_root, epoch)
-        new = spark.read.parquet(f"{versions_root}/epoch={epoch}")
-        touched = semi_join(read_epochs(spark, versions_root, epoch), new, ["source_file_path"])
-        recomputed = intake.latest_version_per_path(touched).select(*intake.LATEST_COLUMNS)
-        previous = _previous(store, name, epoch, recomputed.limit(0))
-        result = anti_join(previous, new, ["source_file_path"]).unionByName(recomputed)
-        store.replace(result, name, "Latest version of every supported file path.", "bronze",
-                      version=epoch + 1)
+        merge_batch(store, name, epoch, {"versions": versions.withColumn("bucket", bucket)},
+                    lambda seen: intake.latest_version_per_path(seen).select(*intake.LATEST_COLUMNS, bucket.alias("bucket")),
+                    "Latest version of every supported file path.", "bronze")
 
     stream = read_increment(spark, files_path, max_files_per_trigger=max_files_per_trigger)
     run_batches(stream, store.checkpoint_path(name, 0), step)
@@ -131,26 +100,22 @@ def upsert_silver_documents(spark: SparkSession, extractions_path: str, store: T
                             name: str = "silver_documents_current",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Current validated state per source path; a later extraction replaces an earlier one."""
-    parts_root = store.state_path(f"{name}/parts")
     cols = [c for c in headers.VALIDATION_COLUMNS if c not in ("source_file_path", "extracted_at")]
+    bucket = hash_bucket(F.col("source_file_path"))
+
+    def current(seen: DataFrame) -> DataFrame:
+        merged = seen.groupBy("source_file_path").agg(
+            F.max("v").alias("v"), F.sum("rows").alias("extraction_count"))
+        return merged.select(
+            *[F.col(f"v.{c}").alias(c) if c != "source_file_path" else F.col(c)
+              for c in headers.VALIDATION_COLUMNS], "extraction_count", bucket.alias("bucket"))
 
     def step(batch: DataFrame, epoch: int) -> None:
-        validated = headers.validation_with_text(batch)
-        per_path = validated.groupBy("source_file_path").agg(
+        per_path = headers.validation_with_text(batch).groupBy("source_file_path").agg(
             F.max(F.struct("extracted_at", "payload_text", *cols)).alias("v"),
             F.count(F.lit(1)).alias("rows"))
-        write_epoch(per_path, parts_root, epoch)
-        new = spark.read.parquet(f"{parts_root}/epoch={epoch}")
-        touched = semi_join(read_epochs(spark, parts_root, epoch), new, ["source_file_path"])
-        merged = touched.groupBy("source_file_path").agg(
-            F.max("v").alias("v"), F.sum("rows").alias("extraction_count"))
-        recomputed = merged.select(
-            *[F.col(f"v.{c}").alias(c) if c != "source_file_path" else F.col(c)
-              for c in headers.VALIDATION_COLUMNS], "extraction_count")
-        previous = _previous(store, name, epoch, recomputed.limit(0))
-        result = anti_join(previous, new, ["source_file_path"]).unionByName(recomputed)
-        store.replace(result, name, "Latest validated extraction per source path.", "silver",
-                      version=epoch + 1)
+        merge_batch(store, name, epoch, {"parts": per_path.withColumn("bucket", bucket)}, current,
+                    "Latest validated extraction per source path.", "silver")
 
     stream = read_increment(spark, extractions_path, max_files_per_trigger=max_files_per_trigger)
     run_batches(stream, store.checkpoint_path(name, 0), step)

@@ -25,7 +25,7 @@ def stream_silver_documents(spark: SparkSession, extractions_path: str, store: T
                             version: int | None = None, commit: bool = True) -> int:
     """Append newly arrived extraction rows to ``silver_documents``."""
     stream = read_increment(spark, extractions_path, max_files_per_trigger=max_files_per_trigger)
-    docs = headers.build_documents(stream, tolerance=tolerance)
+    docs = headers.build_documents(store.unexpired(stream), tolerance=tolerance)
     return store.append_stream(docs, SILVER_DOCUMENTS, DOCUMENTS_COMMENT, "silver",
                                version=version, commit=commit)
 

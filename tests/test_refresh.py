@@ -81,6 +81,38 @@ def test_gold_follows_a_backfill_without_cascade(spark, sf001, scratch, deliver)
     assert store.read("gold_documents").count() == 0
 
 
+def test_expired_documents_leave_every_table(spark, odd, scratch):
+    """What stays equals tables built from the unexpired rows alone; old versions of this run are gone."""
+    def build(store, extracted):
+        store.replace(extracted, jobs.EXTRACTED)
+        for name in jobs.INPUTS:
+            jobs.rebuild_table(store, name)
+
+    extracted = spark.read.parquet(f"{odd}/doc_extractions.parquet")
+    store, expected = TableStore(spark, f"{scratch}/store"), TableStore(spark, f"{scratch}/expected")
+    build(store, extracted)
+    cutoff = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    build(expected, extracted.where("ingested_at >= timestamp'2024-04-01 00:00:00+00:00'"))
+    report, left = jobs.apply_retention(store, cutoff)
+    rows = {r.table_name: r for r in report.collect()}
+    assert left == [] and len(rows) == 10 and rows[jobs.EXTRACTED].rows_before == extracted.count() > rows[jobs.EXTRACTED].rows_after
+    for name in rows:
+        assert same_rows(store.read(name), expected.read(name)) and len(store.committed_versions(name)) == 1
+
+    versions = {name: store.contents(name) for name in rows}
+    again, _ = jobs.apply_retention(store, cutoff)
+    assert {name: store.contents(name) for name in rows} == versions
+    assert again.where("rows_before != rows_after").count() == 0
+    # A backfill from the source reads the expired rows again and leaves them out.
+    silver.reprocess_documents(spark, f"{odd}/doc_extractions.parquet", store)
+    assert store.read("silver_documents").count() == rows["silver_documents"].rows_after
+
+    other = TableStore(spark, f"{scratch}/expected")   # versions of an earlier run are named, not deleted
+    _, left = jobs.apply_retention(other, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    assert len(left) == 10 and all(other.exists(folder) for folder in left)
+    assert all(other.read(name).count() == 0 for name in rows)
+
+
 def test_unknown_table_is_refused(spark, scratch):
     with pytest.raises(ValueError, match="bronze_documents"):
         jobs.refresh_selected_tables(spark, TableStore(spark, scratch), ["bronze_documents"])

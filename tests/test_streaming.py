@@ -107,6 +107,21 @@ def test_merge_streams_equal_batch(spark, odd, scratch, deliver, job, batch):
     assert same_rows(again, result)
 
 
+def test_a_batch_rewrites_only_its_own_buckets(spark, sf001, scratch):
+    """One late invoice changes one month; all other months keep the files they had."""
+    source, store = f"{scratch}/arrivals", TableStore(spark, f"{scratch}/store")
+    whole = spark.read.parquet(f"{sf001}/doc_extractions.parquet")
+    late = D.gold_invoices(spark, sf001).where("invoice_date is not null").select("document_id").first()[0]
+    whole.where(F.col("document_id") != late).write.parquet(source)
+    merges.stream_vendor_spend(spark, source, store)
+    before = set(store.read("gold_vendor_spend").inputFiles())
+    whole.where(F.col("document_id") == late).write.mode("append").parquet(source)
+    result = merges.stream_vendor_spend(spark, source, store)
+    assert same_rows(result, D.gold_vendor_spend(spark, sf001))
+    new = [f for f in result.inputFiles() if f not in before]
+    assert len({f.rpartition("/")[0] for f in new}) == 1 < len(before)
+
+
 def test_upsert_by_path_equals_batch(spark, odd, scratch, deliver):
     source, send, n = deliver(odd, "doc_files", "modificationTime")
     store = TableStore(spark, f"{scratch}/store")
