@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.repeats import stored
 from ledgerlake.llm.sampling import bounded_sample, held_out
 
 LONGEST_GRAM = 4
-_WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ and ² count as word characters, but they are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 _SCORED_WORDS = 200_000  # words whose scores a task remembers
 
 
@@ -47,11 +50,12 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
-                  most_rows: int = 20_000, most_terms: int = 50_000) -> LanguageModel:
+                  most_rows: int = 20_000, most_terms: int = 25_000) -> LanguageModel:
     """Count words and n-grams per language on about ``most_rows`` labelled rows.
 
-    The ``most_terms`` most frequent words, and as many n-grams of each length, are kept, so the
-    model has a bounded size. Held-out rows and rows without a language are not read.
+    Of every language the ``most_terms`` most frequent words are kept, and as many n-grams of each
+    length, so a rare language keeps its words beside a common one. Held-out rows and rows without a
+    language are not read.
     """
     labelled = documents.where(F.col(lang).isNotNull() & ~held_out(F.col(id))).select(id, text, lang)
     words = (bounded_sample(labelled, id, most_rows)
@@ -64,8 +68,9 @@ def fit_languages(documents: DataFrame, id: str = "doc_id", text: str = "text",
         terms = words if n == 0 else words.select("lang", "count", F.explode(F.transform(
             F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))),
             lambda i: F.substr(padded, i, F.lit(n)))).alias("term")).groupBy("lang", "term").agg(F.sum("count").alias("count"))
-        rows = (terms.groupBy("term").agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(
-            F.struct("lang", "count"))).alias("by")).orderBy(F.col("total").desc(), "term").limit(most_terms).collect())
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
+        rows = (terms.withColumn("place", place).groupBy("term").agg(F.min("place").alias("place"), F.map_from_entries(F.collect_list(
+            F.struct("lang", "count"))).alias("by")).where(F.col("place") <= most_terms).orderBy("term").collect())
         counts.append({row.term: row.by for row in rows})
     return LanguageModel(sorted({lang for by in counts[0].values() for lang in by}), counts)
 
