@@ -15,12 +15,20 @@ from ledgerlake.llm.repeats import stored
 from ledgerlake.llm.sampling import bounded_sample, held_out
 
 LONGEST_GRAM = 4
+_WORD = re.compile(r"[^\W\d_]+")
 # Signs such as ½ and ² count as word characters, but they are no letters.
 _NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 _SCORED_WORDS = 200_000  # words whose scores a task remembers
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters in lower case. The exact pattern is slow, so it only reads texts that need it."""
+    text = text.lower()
+    words = _WORD.findall(text)
+    return words if "".join(words).isalpha() or not words else _LETTERS.findall(text)
+
+
 class LanguageModel:
     """Log frequencies per language of words and of character n-grams.
 
@@ -90,7 +98,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id: str = "do
         for batch in batches:
             names, shares = [], []
             for value in batch.column("text"):
-                words = _WORD.findall((value.as_py() or "").lower())
+                words = letter_words(value.as_py() or "")
                 if not words or not model.languages:
                     names.append("und")
                     shares.append(0.0)
