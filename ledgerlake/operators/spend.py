@@ -40,10 +40,14 @@ def vendor_spend(valid: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_spend")).select(*SPEND_COLUMNS))
 
 
-def approx_vendor_document_counts(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per spend group (exact for small groups)."""
+def approx_vendor_document_counts(valid: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct documents per spend group from theta sketches.
+
+    A sketch holds up to 2 to the power of ``log_entries`` digests: smaller groups are counted exactly,
+    larger ones to about one percent.
+    """
     return (spend_headers(valid).groupBy(*SPEND_KEYS).agg(
-        F.approx_count_distinct("document_id", rsd).alias("approx_documents")))
+        F.theta_sketch_estimate(F.theta_sketch_agg("document_id", log_entries)).cast("bigint").alias("approx_documents")))
 
 
 def _month_index(col: Column) -> Column:
