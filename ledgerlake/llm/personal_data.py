@@ -131,7 +131,7 @@ def _shapes(text: str) -> Iterator[tuple[int, int, str, int, int]]:
         words = m[0].replace(".", "").split(" ")
         known = words[0] in FIRST_NAMES or words[0] in TITLES
         if known or words[1] in FIRST_NAMES:
-            yield m.start(), m.end(), "person", 1 if len(words) < 4 else 0, -1 if words[-1] in ORGANISATIONS else int(known)
+            yield m.start(), m.end(), "person", 0, -1 if words[-1] in ORGANISATIONS else int(known)
 
 
 def possible_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int, list[int]]]:
