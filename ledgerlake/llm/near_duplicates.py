@@ -14,7 +14,8 @@ from ledgerlake.llm.repeats import BitTable, keyed_texts, stored
 from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import numbered, shingles
 
-SKETCHES = 14    # pairs of k-mers per text; at similarity 0.8 about one text in a million shares none
+SKETCHES = 24    # pairs of k-mers per text; texts with 0.85 to 0.9 of their words alike share one in 97 of 100 cases
+ALIGNED = 2      # words of the k-mers that are aligned; those for sketches are longer, as short ones are common to many texts
 PARTNERS = 4     # texts that a group of candidates is compared with in one quick pass
 PASSES = 2       # quick passes, which leave less to do for the comparison of all pairs
 BLOCK = 1000     # texts of a large group that are compared with as many others in one task
@@ -38,42 +39,51 @@ def order_minhash(hashes: np.ndarray, offsets: np.ndarray, sketches: int = SKETC
     return out
 
 
-def alignment(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Share of k-mers that two texts have in the same order, out of all their k-mers.
-
-    Both are arrays of numbered k-mers, so each occurs once, and the best alignment is the longest
-    rising run of positions. More than ``least`` can't be shared if positions differ by more than
-    the k-mers that may be missing, so only a band is aligned. Returns 0 for less than ``least``.
+def rising(values: np.ndarray) -> np.ndarray:
+    """Indices of a longest rising run of ``values``."""
+    if not (np.diff(values) < 0).any():
+        return np.arange(len(values))
+    ends: list[int] = []     # smallest value that ends a run of each length
+    last: list[int] = []     # and its index
+    before = np.full(len(values), -1)
+    for index, value in enumerate(values.tolist()):
+        at = bisect_left(ends, value)
+        ends[at:at + 1], last[at:at + 1] = [value], [index]
+        before[index] = last[at - 1] if at else -1
+    run = [last[-1]]
+    while before[run[-1]] >= 0:
+        run.append(before[run[-1]])
+    return np.array(run[::-1])
+
+
+def alignment(a: np.ndarray, b: np.ndarray, least: float, words: int = ALIGNED) -> float:
+    """Share of words that two texts have in the same order, out of all their words.
+
+    Both are arrays of numbered k-mers of ``words`` words, so each occurs once, and the best
+    alignment is the longest rising run of positions. The words under its k-mers are shared, so a
+    changed word costs itself and not all k-mers around it. More than ``least`` can't be shared if
+    positions differ by more than the words that may be missing, so only a band is aligned.
+    Returns 0 for less than ``least``.
     """
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
+    sizes = len(a) + words - 1, len(b) + words - 1
+    if min(sizes) < least * max(sizes):
         return 0.0
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=False, return_indices=True)
-    band = int((1 - least) * max(len(a), len(b))) + 1
-    near = np.abs(in_a - in_b) <= band
-    in_a, in_b = in_a[near], in_b[near]
-    share = lambda same: same / max(len(a) + len(b) - same, 1)
-    if share(len(in_a)) < least:
+    near = np.abs(in_a - in_b) <= int((1 - least) * max(sizes)) + 1
+    order = np.argsort(in_a[near])
+    in_a, in_b = in_a[near][order], in_b[near][order]
+    if not len(in_a):
         return 0.0
-    order = in_b[np.argsort(in_a)]
-    if len(order) and (np.diff(order) < 0).any():
-        ends: list[int] = []
-        for position in order.tolist():
-            at = bisect_left(ends, position)
-            ends[at:at + 1] = [position]
-        return share(len(ends)) if share(len(ends)) >= least else 0.0
-    return share(len(order))
-
+    run = rising(in_b)
+    same = min(words + int(np.minimum(np.diff(places[run]), words).sum()) for places in (in_a, in_b))
+    share = same / (sum(sizes) - same)
+    return share if share >= least else 0.0
 
-def block_links(keys: np.ndarray, labels: np.ndarray, kmers: list[np.ndarray], left: np.ndarray, right: np.ndarray,
-                least: float) -> list[tuple[int, int]]:
-    """Links that join the labels of similar texts, from all pairs of a ``left`` and a ``right`` text.
 
-    The k-mers that two texts share in any order are counted for all pairs at once. Only pairs
-    that share enough of them and have no common label yet are aligned.
-    """
-    sizes = np.array([len(k) for k in kmers])
-    text = np.repeat(np.arange(len(kmers)), sizes)
-    _, column, times = np.unique(np.concatenate(kmers), return_inverse=True, return_counts=True)
+def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of common values for all pairs of a ``left`` and a ``right`` set. No set repeats a value."""
+    text = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = times > 1
     column, text = (np.cumsum(common) - 1)[column][common[column]], text[common[column]]
     order = np.argsort(column, kind="stable")
@@ -81,9 +91,23 @@ def block_links(keys: np.ndarray, labels: np.ndarray, kmers: list[np.ndarray], l
     same = np.zeros((len(left), len(right)), np.float32)
     for first in range(0, int(common.sum()), 4096):
         part = slice(*np.searchsorted(column, [first, first + 4096]))
-        held = np.zeros((len(kmers), 4096), np.float32)
+        held = np.zeros((len(sets), 4096), np.float32)
         held[text[part], column[part] - first] = 1
         same += held[left] @ held[right].T
+    return same
+
+
+def block_links(keys: np.ndarray, labels: np.ndarray, kmers: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                least: float, words: int = ALIGNED) -> list[tuple[int, int]]:
+    """Links that join the labels of similar texts, from all pairs of a ``left`` and a ``right`` text.
+
+    The words that two texts share in any order are counted for all pairs at once: a run of n common
+    k-mers has n - 1 common neighbours and covers n + ``words`` - 1 words. Only pairs that share
+    enough of them and have no common label yet are aligned.
+    """
+    sizes = np.array([len(k) for k in kmers]) + words - 1
+    neighbours = [k[:-1].astype(np.uint64) << U64(32) | k[1:] for k in kmers]
+    same = words * shared_counts(kmers, left, right) - (words - 1) * shared_counts(neighbours, left, right)
     enough = same >= least * (sizes[left][:, None] + sizes[right] - same) - 1e-3 * sizes[right]
     i, j = np.nonzero(enough & (labels[left][:, None] != labels[right]))
     i, j, labels, found = left[i], right[j], labels.copy(), []
@@ -150,10 +174,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, least: float = 0.8) -> DataFrame:
-    """Link different texts that share at least ``least`` of their k-mers in order.
+    """Link different texts that share at least ``least`` of their words in order.
 
-    Returns the labels of linked texts (``key``: hash of the text, ``label``). Texts are candidates if one of their sketches agrees. In each group of candidates
-    all texts are compared with the smallest key, which is the same in most sketches of one large
+    A word counts if it is shared together with a neighbour,
+    so pairs just above ``least`` with scattered edits can fall below it.
+    Returns the labels of linked texts (``key``: hash of the text, ``label``). Texts are candidates
+    if one of their sketches agrees. In each group of candidates all texts are compared with the smallest key, which is the same in most sketches of one large
     group of copies, and then with up to ``PARTNERS`` texts of other labels. That joins most similar
     texts; at last all candidates that still have different labels are compared.
     """
@@ -177,7 +203,7 @@ def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, leas
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value.has(batch.column("key").to_numpy().view(np.uint64))))
             keys = batch.column("key")
-            for first, hashes, offsets in shingles(batch.column("text"), words):
+            for first, hashes, offsets in shingles(batch.column("text"), ALIGNED):
                 # 32 bits are enough to tell apart the k-mers of two texts.
                 short = (numbered(hashes, offsets) >> U64(32)).astype(np.uint32)
                 yield pa.record_batch({"key": keys.slice(first, len(offsets) - 1), "kmers": pa.array(
