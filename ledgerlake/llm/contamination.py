@@ -1,4 +1,4 @@
-"""Find benchmark items inside texts by SimHash over windows of an item's size."""
+"""Find benchmark items inside texts by their rarest shingles and SimHash over windows of an item's size."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.repeats import BitTable, stored
 from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import shingles
 
-BLOCKS = 24      # blocks of a 64-bit fingerprint: all within BLOCKS - 1 bits share one
+RADIUS = 23      # bits of 64 that the fingerprints of a window and its item may differ in
 ITEM = "item_id string, item long, words int, print long, shingles array<long>"
 
 
@@ -54,10 +54,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     and ``start`` (first word of the most similar window, from 0).
 
     Windows have the item's number of words; a text that is shorter, but has at least ``least`` of the
-    item's number of shingles, is one window. A window is compared with an item if their SimHashes
-    differ in fewer than 24 of 64 bits; a shared block of bits finds all of these. The similarity is
+    item's number of shingles, is one window. The similarity of a window and an item is
     the weighted Jaccard index of their five-word shingles. A shingle weighs one over the number of
-    different items that hold it, so phrases common to many items count little. Items with the same
+    different items that hold it, so phrases common to many items count little. A window can only be
+    similar enough if it has one of the item's rarest shingles, those that together hold more than
+    ``1 - least`` of its weight. So an item is looked up by these, and compared if the SimHashes differ
+    in at most ``RADIUS`` bits. Items with the same
     words are one item for this, and each of their ids is returned.
 
     Which shingles the benchmark has is sent to the tasks as a bit table of fixed size, so only
@@ -67,7 +69,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     """
     every = stored(_items(benchmark, item, item_text, words), "benchmark-items")
     items = stored(every.drop("item_id").dropDuplicates(["item"]), "benchmark-texts")
-    each = items.select("words", F.explode("shingles").alias("shingle"))
+    each = items.select("item", "words", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    weights = each.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    rarest = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
+    owned = stored(each.join(weights, "shingle").withColumns({
+        "ahead": F.sum("weight").over(rarest) - F.col("weight"), "total": F.sum("weight").over(Window.partitionBy("item"))})
+        .withColumn("rare", F.col("ahead") <= (1 - least) * F.col("total") + 1e-9), "benchmark-shingles")
     context = items.sparkSession.sparkContext
     any_size = context.broadcast(BitTable.of(each.select(F.col("shingle").alias("hash"))))
 
@@ -77,7 +84,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
             sizes = batch.column("words").to_numpy().astype(np.uint64)
             yield pa.record_batch({"hash": _sized(hashes, sizes).view(np.int64)})
 
-    by_size = context.broadcast(BitTable.of(each.mapInArrow(sized, "hash long")))
+    by_size, rare = (context.broadcast(BitTable.of(rows.select("words", "shingle").mapInArrow(sized, "hash long")))
+                     for rows in (owned, owned.where("rare")))
     sizes = sorted(row.words for row in items.select("words").distinct().collect())
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,24 +127,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
                         lengths.append(size)
                         prints.append(int(_fingerprints(hashes[place:place + 1], 1).view(np.int64)[0]))
                         contents.append(hashes[place:place + 1].view(np.int64))
+            keys = [np.unique(own[rare.value.has(_sized(own.view(np.uint64), np.array([size], np.uint64)))])
+                    for own, size in zip(contents, lengths)]
             yield pa.record_batch({
                 "id": batch.column("id").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int32()),
                 "words": pa.array(lengths, pa.int32()), "print": pa.array(prints, pa.int64()),
-                "shingles": pa.array(contents, pa.list_(pa.int64()))})
+                "shingles": pa.array(contents, pa.list_(pa.int64())), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
     kind = dict(documents.select(id).dtypes)[id]
     found = documents.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        windows, f"id {kind}, start int, words int, print long, shingles array<long>")
-    edges = [64 * block // BLOCKS for block in range(BLOCKS + 1)]
-    blocks = F.posexplode(F.array(*[F.shiftrightunsigned("print", low).bitwiseAND((1 << high - low) - 1)
-                                    for low, high in zip(edges, edges[1:])])).alias("block", "bits")
-    owned = items.select("item", "words", "print", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    weights = owned.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    index = stored(owned.join(weights, "shingle").groupBy("item", "words", "print").agg(
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("total")),
-        "benchmark-index").select("item", "words", F.col("print").alias("item_print"), "weights", "total", blocks)
-    pairs = found.select("*", blocks).join(index, ["words", "block", "bits"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
+        windows, f"id {kind}, start int, words int, print long, shingles array<long>, keys array<long>")
+    index = stored(owned.groupBy("item").agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.max("total").alias("total"),
+        F.collect_list(F.when(F.col("rare"), F.col("shingle"))).alias("rare"))
+        .join(items.select("item", "words", F.col("print").alias("item_print")), "item"), "benchmark-index")
+    # A window and an item can have several rare shingles in common; they are compared at the first.
+    pairs = found.withColumn("key", F.explode("keys")).join(index.withColumn("key", F.explode("rare")), ["words", "key"]).where(
+        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).where(
+        F.col("key") == F.get(F.array_intersect("keys", "rare"), F.lit(0)))
     shared = F.aggregate(F.array_intersect("shingles", F.map_keys("weights")), F.lit(0.0),
                          lambda total, s: total + F.element_at("weights", s))
     strange = F.size(F.filter("shingles", lambda s: ~F.map_contains_key("weights", s)))
