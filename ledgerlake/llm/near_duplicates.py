@@ -14,8 +14,8 @@ from ledgerlake.llm.repeats import BitTable, keyed_texts, stored
 from ledgerlake.llm.rolling import U64, mix
 from ledgerlake.llm.shingles import numbered, shingles
 
-SKETCHES = 24    # pairs of k-mers per text; texts with 0.85 to 0.9 of their words alike share one in 97 of 100 cases
-ALIGNED = 2      # words of the k-mers that are aligned; those for sketches are longer, as short ones are common to many texts
+SKETCHES = 14    # pairs of k-mers per text; of texts with 0.9 of their words alike, 99 in 100 share one
+ALIGNED = 5      # words of the k-mers that are aligned; shorter ones find more, but large groups then take far longer
 PARTNERS = 4     # texts that a group of candidates is compared with in one quick pass
 PASSES = 2       # quick passes, which leave less to do for the comparison of all pairs
 BLOCK = 1000     # texts of a large group that are compared with as many others in one task
@@ -176,8 +176,8 @@ def components(links: DataFrame) -> DataFrame:
 def similar_texts(documents: DataFrame, text: str = "text", words: int = 5, least: float = 0.8) -> DataFrame:
     """Link different texts that share at least ``least`` of their words in order.
 
-    A word counts if it is shared together with a neighbour,
-    so pairs just above ``least`` with scattered edits can fall below it.
+    A word counts if it is shared in a run of ``ALIGNED``
+    words, so pairs just above ``least`` with scattered edits can fall below it.
     Returns the labels of linked texts (``key``: hash of the text, ``label``). Texts are candidates
     if one of their sketches agrees. In each group of candidates all texts are compared with the smallest key, which is the same in most sketches of one large
     group of copies, and then with up to ``PARTNERS`` texts of other labels. That joins most similar
