@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.reconcile import party_key
+from ledgerlake.session import shuffled
 
 
 def family_links(headers: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def family_links(headers: DataFrame) -> DataFrame:
     keyed = (by_content.withColumn("kind", F.lit("content"))
              .unionByName(by_business.withColumn("kind", F.lit("business"))).distinct())
     hubs = keyed.groupBy("kind", "key").agg(F.min("source_file_path").alias("hub"))
-    star = keyed.join(hubs, ["kind", "key"]).where(F.col("source_file_path") != F.col("hub"))
+    star = keyed.join(shuffled(hubs), ["kind", "key"]).where(F.col("source_file_path") != F.col("hub"))
     edges = star.select(F.col("source_file_path").alias("src"), F.col("hub").alias("dst"))
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
@@ -40,14 +41,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component."""
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
     while True:
-        from_neighbours = edges.join(labels, edges["src"] == labels["node"]).select(
+        from_neighbours = edges.join(shuffled(labels), edges["src"] == labels["node"]).select(
             edges["dst"].alias("node"), labels["label"])
         relaxed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
         parent = relaxed.select(F.col("node").alias("p"), F.col("label").alias("p_label"))
-        jumped = relaxed.join(parent, relaxed["label"] == parent["p"], "left").select(
+        jumped = relaxed.join(shuffled(parent), relaxed["label"] == parent["p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"))
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
+        changed = jumped.join(shuffled(labels.withColumnRenamed("label", "old")), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
@@ -58,5 +59,5 @@ def document_families(headers: DataFrame) -> DataFrame:
     nodes = headers.select(F.col("source_file_path").alias("node")).distinct()
     labels = connected_components(nodes, family_links(headers))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(shuffled(sizes), "label").select(
         F.col("node").alias("source_file_path"), F.col("label").alias("family_id"), "family_size")

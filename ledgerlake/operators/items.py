@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.headers import PAYLOAD, normalized_headers
 from ledgerlake.operators.lines import item_values
 from ledgerlake.operators.reconcile import party_key, po_key
+from ledgerlake.session import shuffled
 
 
 def itemized_documents(extracted: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def po_consumption_by_item(documents: DataFrame) -> DataFrame:
     invoiced = _quantities(documents.where("document_type = 'invoice' and number_key is not null"), "number_key").groupBy(
         "number_key", "item_key").agg(F.count("*").alias("invoices"), F.sum("quantity").alias("invoiced"))
     ordered = _quantities(documents.where("document_type = 'purchase_order'"), "purchase_order_number", "number_key")
-    both = ordered.join(invoiced, ["number_key", "item_key"], "left")
+    both = ordered.join(shuffled(invoiced), ["number_key", "item_key"], "left")
     quantity, used = F.col("quantity").cast("decimal(28,4)"), F.coalesce("invoiced", F.lit(0)).cast("decimal(28,4)")
     remaining = (quantity - used).cast("decimal(28,4)")
     return both.select(
@@ -71,16 +72,16 @@ def suggest_purchase_orders(documents: DataFrame) -> DataFrame:
     """
     orders = documents.where("document_type = 'purchase_order'")
     known = orders.select("number_key").where("number_key is not null").distinct()
-    invoices = _baskets(documents.where("document_type = 'invoice'").join(known, "number_key", "left_anti"))
+    invoices = _baskets(documents.where("document_type = 'invoice'").join(shuffled(known), "number_key", "left_anti"))
     orders = _baskets(orders)
 
     index = [df.groupBy("basket").agg(*[F.first(c).alias(c) for c in ("vendor_key", "currency", "keys")]).select(
         F.col("basket").alias(side), "vendor_key", "currency", F.explode("keys").alias("key")) for df, side in ((invoices, "asked"), (orders, "offered"))]
-    shared = index[0].join(index[1], ["vendor_key", "currency", "key"]).groupBy("asked", "offered").agg(F.count("*").alias("shared_items"))
+    shared = index[0].join(shuffled(index[1]), ["vendor_key", "currency", "key"]).groupBy("asked", "offered").agg(F.count("*").alias("shared_items"))
     most = Window.partitionBy("asked").orderBy(F.desc("shared_items"))
     best = shared.withColumn("place", F.rank().over(most)).where("place = 1").drop("place")
 
-    asked = invoices.join(best, invoices["basket"] == best["asked"]).select(
+    asked = invoices.join(shuffled(best), invoices["basket"] == best["asked"]).select(
         F.col("offered").alias("basket"), "total_amount", F.struct("document_id", F.size("keys").cast("bigint").alias("invoice_items"), "shared_items").alias("invoice"),
         F.lit(None).cast("struct<total:decimal(18,2),id:string,number:string>").alias("order"))
     offered = orders.groupBy("basket", "total_amount").agg(F.min(F.struct("document_id", "purchase_order_number")).alias("o")).select(

@@ -30,6 +30,15 @@ def test_report_matches_sql(spark, name, folder_name, request):
     assert_same_rows(getattr(A, name)(spark, folder), folder, composed(name))
 
 
+@pytest.mark.parametrize("name", [
+    "invoice_price_variance", "po_billed_totals", "open_purchase_orders", "po_number_near_matches",
+    "duplicate_invoice_candidates", "vendor_spend_month_over_month", "spend_changes_since", "po_consumption_by_item",
+    "suggest_purchase_orders", "reconciliation_status_by_vendor"])
+def test_no_report_broadcasts_documents(spark, sf001, name):
+    plan = getattr(A, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_quarantine_plus_valid_is_every_row(spark, odd):
     quarantined = A.quarantine_invalid_documents(spark, odd).count()
     valid = D.gold_documents(spark, odd).count()
