@@ -31,7 +31,7 @@ def test_report_matches_sql(spark, name, folder_name, request):
 
 
 @pytest.mark.parametrize("name", [
-    "invoice_price_variance", "po_billed_totals", "open_purchase_orders", "po_number_near_matches",
+    "invoice_price_variance", "line_level_po_match", "po_billed_totals", "open_purchase_orders", "po_number_near_matches",
     "duplicate_invoice_candidates", "vendor_spend_month_over_month", "spend_changes_since", "po_consumption_by_item",
     "suggest_purchase_orders", "reconciliation_status_by_vendor"])
 def test_no_report_broadcasts_documents(spark, sf001, name):
