@@ -220,3 +220,10 @@ def test_digit_runs_of_any_length_are_masked(spark):
     once = df.select(mask_card_numbers(F.col("t")).alias("t"))
     assert [r.t for r in once.collect()] == ["****9999", "Card ****1111, ok", "123456789012", "no digits", "", None, "****1111 - x"]
     assert once.select(mask_card_numbers(F.col("t"))).collect() == once.collect()
+
+
+def test_a_text_is_joined_once_however_many_cues_are_sought(spark, sf001):
+    from ledgerlake.operators.extract import classify_documents
+    from ledgerlake.sources.tables import read_table
+    plan = classify_documents(read_table(spark, sf001, "parsed_docs"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_join(") == 1
