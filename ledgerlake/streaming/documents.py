@@ -18,6 +18,7 @@ from ledgerlake.functions.files import SUPPORTED_EXTENSIONS, content_id, file_ex
 from ledgerlake.operators import extract, headers, lines, parse
 from ledgerlake.plans.jobs import CORRECTIONS, GOLD_TABLES, is_stale, refresh_gold_tables
 from ledgerlake.schema import ExtractionSchema
+from ledgerlake.session import whole_payloads
 from ledgerlake.sources.tables import read_increment
 from ledgerlake.store import TableStore
 from ledgerlake.streaming.epochs import EPOCH, REBUILT, run_batches, write_epoch
@@ -80,10 +81,11 @@ def process_documents(spark: SparkSession, files: DataFrame, store: TableStore,
     bytes. ``schema`` names the fields to extract.
     """
     ingest_new_files(spark, files, store, paths_unique_per_batch=paths_unique_per_batch, dedupe=dedupe)
-    if store.has(BRONZE):
-        _process_ingested(spark, store, decoders, tolerance, schema)
-    if store.has("silver_documents") and any(is_stale(store, table) for table in GOLD_TABLES):
-        refresh_gold_tables(spark, store)
+    with whole_payloads(spark):
+        if store.has(BRONZE):
+            _process_ingested(spark, store, decoders, tolerance, schema)
+        if store.has("silver_documents") and any(is_stale(store, table) for table in GOLD_TABLES):
+            refresh_gold_tables(spark, store)
     counts = [(name, store.read(name).count()) for name in (*STAGES, *GOLD_TABLES)
               if store.has(name)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

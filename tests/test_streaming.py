@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +194,8 @@ def test_process_documents_two_waves_equal_batch_and_idle_run_changes_nothing(
         parse.parse_documents(store.read("bronze_documents"))))
     run_times = (*SKIP, "parsed_at", "extracted_at")
     assert same_rows(store.read("silver_documents"), batch_docs, run_times)
+    written = next(p for p in Path(store.version_path("gold_documents", store.current_version("gold_documents"))).glob("*.parquet"))
+    assert "typed_value" not in str(pq.read_schema(written))   # payloads are stored whole
     versions = {t: store.current_version(t) for t in (*STAGES, *GOLD_TABLES)}
     idle = process_documents(spark, read_increment(spark, source), store)
     assert {t: store.current_version(t) for t in versions} == versions
